@@ -286,7 +286,7 @@ def endpoint_rank_within_type(performance: DataFrame) -> DataFrame:
     share = ratio_pct(F.col("total_requests"), F.sum("total_requests").over(by_type))
     return (
         performance.select("endpoint_type", "endpoint", "total_requests")
-        .withColumn("type_rank", F.rank().over(ordered).cast("int"))
+        .withColumn("type_rank", F.rank().over(by_type.orderBy(F.desc("total_requests"))).cast("int"))
         .withColumn("share_of_type_pct", share)
         .withColumn("cumulative_pct", F.sum("share_of_type_pct").over(running))
     )
