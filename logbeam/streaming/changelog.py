@@ -1,0 +1,42 @@
+"""An exactly-once changelog sink for streams whose results are updated in place.
+
+Aggregating streams in update mode emit, per micro-batch, the groups whose
+values changed.  Each micro-batch is written to its own ``batch_id=<n>``
+folder; a micro-batch replayed after a failure overwrites its own folder with
+the same rows, so replays never duplicate.  The current table is the latest
+version of every key across the folders.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from logbeam.sources.files import path_exists
+
+
+def batch_writer(path: str, fmt: str = "parquet"):
+    root = path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(fmt).mode("overwrite").save(f"{root}/batch_id={batch_id}")
+
+    return write
+
+
+def read_latest(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, fmt: str = "parquet"
+) -> DataFrame:
+    """Latest stored version of each key (the row of the highest micro-batch id)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    changes = spark.read.format(fmt).schema(full).load(path)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = changes.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
+    return latest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{c}").alias(c) for c in values]).select(
+        *[f.name for f in schema.fields]
+    )
