@@ -2,7 +2,7 @@
 
 Each ``sql/<query>.sql`` states in plain SQL what the query of that name
 returns, over the source tables registered as views under their own names.
-The shared row definitions ``basic_rows`` and ``silver_rows`` (the two
+A file may include another as ``{{name}}``.  The shared row definitions ``basic_rows`` and ``silver_rows`` (the two
 cleaning steps) are prepended as common table expressions where a query uses
 them.  Used by the test suite to check the Spark plans independently.
 """
@@ -22,8 +22,15 @@ def _read(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+def _expand(body: str, depth: int = 0) -> str:
+    """Replace ``{{other}}`` with the text of ``other.sql`` (so a job can count a report's rows)."""
+    if depth > 5:
+        raise ValueError("reference SQL includes nest too deeply")
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: _expand(_read(m.group(1)), depth + 1), body)
+
+
 def reference_sql(name: str) -> str:
-    body = _read(name)
+    body = _expand(_read(name))
     used = [r for r in SHARED_ROWS if re.search(rf"\b{r}\b", body)]
     if not used:
         return body
