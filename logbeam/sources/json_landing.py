@@ -156,9 +156,8 @@ def read_landing_lines(spark: SparkSession, landing_root: str, relative_to: str
     """
     root = landing_root.rstrip("/")
     files = (
-        spark.read.option("wholetext", True)
-        .option("basePath", root)
-        .text(f"{root}/year=*/month=*/*")
+        spark.read.option("basePath", root)
+        .text(f"{root}/year=*/month=*/*", wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("year").cast("int").alias("year"),
