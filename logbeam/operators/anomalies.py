@@ -26,31 +26,49 @@ def global_baseline(clean: DataFrame, profile: Profile = BASIC) -> DataFrame:
     )
 
 
-def anomalies_ratio(
-    clean: DataFrame,
-    latency_factor: float = 3.0,
-    max_error_pct: float = 10.0,
-    profile: Profile = BASIC,
-) -> DataFrame:
-    """Endpoints with mean latency above ``latency_factor`` x the global mean, or
-    server-error share above ``max_error_pct``.  A NULL baseline disables the
-    latency rule."""
-    per_endpoint = clean.groupBy("endpoint").agg(
+def ratio_stats(clean: DataFrame, profile: Profile = BASIC) -> DataFrame:
+    """Per endpoint: request count, latency sum and count, server-error rate (input of the ratio rule)."""
+    return clean.groupBy("endpoint").agg(
         n().alias("request_count"),
         mean_rt().alias("avg_response_time"),
         pct(F.col("status_category") == profile.server_error).alias("error_rate"),
+        F.sum("response_time_ms").cast("bigint").alias("_rt_sum"),
+        F.count("response_time_ms").alias("_rt_count"),
+    )
+
+
+def ratio_anomalies_from(stats: DataFrame, latency_factor: float = 3.0, max_error_pct: float = 10.0) -> DataFrame:
+    """The ratio rule over per-endpoint statistics.
+
+    The request-weighted baseline is the sum of latency sums over the sum of
+    latency counts, so it is exact and needs no second pass over the rows.
+    """
+    baseline = stats.agg(
+        F.try_divide(F.sum("_rt_sum").cast("double"), F.sum("_rt_count")).alias("_baseline_rt")
     )
-    baseline = global_baseline(clean, profile).select(F.col("avg_response_time").alias("_baseline_rt"))
     slow = F.col("avg_response_time") > F.col("_baseline_rt") * F.lit(latency_factor)
     failing = F.col("error_rate") > max_error_pct
     return (
-        per_endpoint.crossJoin(F.broadcast(baseline))
+        stats.crossJoin(F.broadcast(baseline))
         .filter(F.coalesce(slow, F.lit(False)) | F.coalesce(failing, F.lit(False)))
         .select("endpoint", "request_count", "avg_response_time", "error_rate")
         .orderBy(F.desc("error_rate"), F.asc_nulls_first("endpoint"))
     )
 
 
+def anomalies_ratio(
+    clean: DataFrame,
+    latency_factor: float = 3.0,
+    max_error_pct: float = 10.0,
+    profile: Profile = BASIC,
+) -> DataFrame:
+    """Endpoints with mean latency above ``latency_factor`` x the global mean, or
+    server-error share above ``max_error_pct``.  A NULL baseline disables the
+    latency rule.  For very large inputs, store ``ratio_stats`` first and call
+    ``ratio_anomalies_from`` on the stored table, so the rows are read once."""
+    return ratio_anomalies_from(ratio_stats(clean, profile), latency_factor, max_error_pct)
+
+
 def _latency_stats(silver: DataFrame, keys: list[str], p95, profile: Profile) -> DataFrame:
     server = F.col("status_category") == profile.server_error
     return silver.groupBy(*keys).agg(
@@ -73,6 +91,12 @@ def approx_p95(accuracy: int = 10_000):
     return F.percentile_approx(F.col("response_time_ms"), F.lit(0.95), F.lit(accuracy)).cast("double")
 
 
+def latency_stats(silver: DataFrame, by_date: bool = False, profile: Profile = EXTENDED) -> DataFrame:
+    """Per endpoint (and date): the statistics the sigma rules work on."""
+    keys = (["date"] if by_date else []) + ["endpoint", "endpoint_type"]
+    return _latency_stats(silver, keys, exact_p95(), profile)
+
+
 def endpoint_latency(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
     """Per endpoint: requests, mean and exact p95 latency, server-error rate (unrounded)."""
     return _latency_stats(silver, ["endpoint", "endpoint_type"], exact_p95(), profile).drop("_server_errors")
@@ -123,14 +147,8 @@ def _rounded(flagged: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def anomalies_sigma(
-    silver: DataFrame, sigmas: float = 2.0, max_error_pct: float = 5.0, profile: Profile = EXTENDED
-) -> DataFrame:
-    """Endpoints whose mean latency exceeds the endpoint baseline by more than
-    ``sigmas`` sample deviations (SLOW, which wins) or whose server-error rate
-    exceeds ``max_error_pct`` (HIGH_ERROR).  Filters and sorts on unrounded
-    values; reports the three measures rounded half up to 2 decimals."""
-    stats = _latency_stats(silver, ["endpoint", "endpoint_type"], exact_p95(), profile)
+def sigma_anomalies_from(stats: DataFrame, sigmas: float = 2.0, max_error_pct: float = 5.0) -> DataFrame:
+    """The sigma rule over per-endpoint statistics (see ``latency_stats``)."""
     flagged = _flag_sigma(stats, latency_baseline(stats), [], sigmas, max_error_pct)
     return (
         _rounded(flagged, [])
@@ -140,29 +158,43 @@ def anomalies_sigma(
     )
 
 
-def daily_endpoint_anomalies(
+def anomalies_sigma(
     silver: DataFrame, sigmas: float = 2.0, max_error_pct: float = 5.0, profile: Profile = EXTENDED
 ) -> DataFrame:
-    """The sigma rule run separately for each date against that date's endpoint baseline."""
-    stats = _latency_stats(silver, ["date", "endpoint", "endpoint_type"], exact_p95(), profile)
+    """Endpoints whose mean latency exceeds the endpoint baseline by more than
+    ``sigmas`` sample deviations (SLOW, which wins) or whose server-error rate
+    exceeds ``max_error_pct`` (HIGH_ERROR).  Filters and sorts on unrounded
+    values; reports the three measures rounded half up to 2 decimals.  For very
+    large inputs, store ``latency_stats`` first and call
+    ``sigma_anomalies_from`` on the stored table, so the rows are read once."""
+    return sigma_anomalies_from(latency_stats(silver, profile=profile), sigmas, max_error_pct)
+
+
+def daily_sigma_anomalies_from(stats: DataFrame, sigmas: float = 2.0, max_error_pct: float = 5.0) -> DataFrame:
+    """The sigma rule per date over per-(date, endpoint) statistics."""
     baseline = stats.groupBy("date").agg(
         F.avg("avg_response_time").alias("global_avg_response"),
         F.stddev_samp("avg_response_time").alias("global_std_response"),
     )
-    # One baseline row per date; AQE broadcasts it when its runtime size is small
-    # and falls back to a shuffle join otherwise.
+    # One baseline row per date; adaptive execution broadcasts it when its
+    # runtime size is small and falls back to a shuffle join otherwise.
     flagged = _flag_sigma(stats, baseline, ["date"], sigmas, max_error_pct)
     return _rounded(flagged, ["date"]).drop("_error_rate_raw", "_avg_raw")
 
 
+def daily_endpoint_anomalies(
+    silver: DataFrame, sigmas: float = 2.0, max_error_pct: float = 5.0, profile: Profile = EXTENDED
+) -> DataFrame:
+    """The sigma rule run separately for each date against that date's endpoint baseline."""
+    return daily_sigma_anomalies_from(latency_stats(silver, by_date=True, profile=profile), sigmas, max_error_pct)
+
+
 def hourly_counts(silver: DataFrame) -> DataFrame:
     return silver.groupBy(hour_start("timestamp").alias("window_start")).agg(n().alias("request_count"))
 
 
-def traffic_spikes(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Clock hours whose request count exceeds the mean hourly count by more than
-    ``sigmas`` sample deviations (hours with rows, weighted equally)."""
-    hours = hourly_counts(silver)
+def spikes_from(hours: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Spike hours from a table of (window_start, request_count)."""
     baseline = hours.agg(
         F.avg("request_count").alias("baseline_mean"),
         F.stddev_samp("request_count").alias("baseline_std"),
@@ -180,3 +212,9 @@ def traffic_spikes(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
         )
         .orderBy("window_start")
     )
+
+
+def traffic_spikes(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Clock hours whose request count exceeds the mean hourly count by more than
+    ``sigmas`` sample deviations (hours with rows, weighted equally)."""
+    return spikes_from(hourly_counts(silver), sigmas)

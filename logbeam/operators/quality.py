@@ -7,7 +7,7 @@ aggregate pass over the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -131,11 +131,12 @@ def dataset_profile(raw: DataFrame, time_col: str = "timestamp") -> DataFrame:
     ).withColumn("column_count", F.lit(len(raw.columns)).cast("int"))
 
 
-def cleaning_yield(profile_name: str, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Valid against total rows for one cleaning step (two passes, one row)."""
-    total = raw.agg(n().alias("total_rows"))
-    valid = cleaned.agg(n().alias("valid_rows"))
-    return valid.crossJoin(total).select(
+def cleaning_yield(profile_name: str, raw: DataFrame, valid: Column) -> DataFrame:
+    """Valid against total rows for one cleaning step, in one pass over ``raw``.
+
+    ``valid`` is the cleaning step's keep condition evaluated on raw rows.
+    """
+    return raw.agg(F.count_if(valid).alias("valid_rows"), n().alias("total_rows")).select(
         F.lit(profile_name).alias("profile"),
         "valid_rows",
         "total_rows",

@@ -302,16 +302,18 @@ def distinct_clients_daily(silver: DataFrame) -> DataFrame:
     )
 
 
-def bot_agents(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
-    """Self-declared bot agents: requests, clients, error share and share of all bot rows."""
-    bots = silver.filter(F.col("is_bot"))
-    per_agent = bots.groupBy("user_agent").agg(
+def bot_agent_stats(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
+    """Per self-declared bot agent: requests, distinct clients, error share."""
+    return silver.filter(F.col("is_bot")).groupBy("user_agent").agg(
         n().alias("request_count"),
         F.count_distinct("ip_address").alias("distinct_clients"),
         pct(_status(profile, profile.client_error, profile.server_error)).alias("error_pct"),
     )
-    # The total is a global aggregate: exactly one row, so broadcasting it is bounded.
-    total = bots.agg(n().alias("_bot_rows"))
+
+
+def bot_agents_from(per_agent: DataFrame) -> DataFrame:
+    """Adds each agent's share of all bot rows; the total is the sum over agents (one row, broadcast)."""
+    total = per_agent.agg(F.sum("request_count").alias("_bot_rows"))
     return (
         per_agent.crossJoin(F.broadcast(total))
         .select(
@@ -325,6 +327,11 @@ def bot_agents(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
     )
 
 
+def bot_agents(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
+    """Self-declared bot agents: requests, clients, error share and share of all bot rows."""
+    return bot_agents_from(bot_agent_stats(silver, profile))
+
+
 def suspicious_ips(
     silver: DataFrame, min_requests: int = 100, max_error_pct: float = 20.0, profile: Profile = EXTENDED
 ) -> DataFrame:

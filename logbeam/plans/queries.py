@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logbeam.operators import anomalies, approx, quality, ranking, reports, series, sessions
-from logbeam.operators.clean import clean_basic, clean_extended, quarantine_invalid
+from logbeam.functions.timefeatures import parse_strict_utc
+from logbeam.operators.clean import clean_basic, clean_extended, complete_rows, quarantine_invalid
 from logbeam.sources.tables import read_request_log, read_request_log_text
+from logbeam.sources.workspace import job_root
+
+
+def stored(spark: SparkSession, query: str, data_dir: str, table: DataFrame) -> DataFrame:
+    """Write a small intermediate table (one row per key) once and read it back.
+
+    Used where a query needs both a per-key table and a baseline derived from
+    it: the source rows are then scanned once, and the lineage is cut.  The
+    folder is fixed per query and input, so a rerun replaces it.
+    """
+    path = f"{job_root(spark, query, data_dir)}/intermediate"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def basic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +60,8 @@ def global_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.anomalies_ratio(basic_rows(spark, data_dir))
+    stats = stored(spark, "anomalies_ratio", data_dir, anomalies.ratio_stats(basic_rows(spark, data_dir)))
+    return anomalies.ratio_anomalies_from(stats)
 
 
 # --------------------------------------------------------- extended profile
@@ -94,12 +109,14 @@ def latency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.anomalies_sigma(silver_rows(spark, data_dir))
+    stats = stored(spark, "anomalies_sigma", data_dir, anomalies.latency_stats(silver_rows(spark, data_dir)))
+    return anomalies.sigma_anomalies_from(stats, sigmas=2.0)
 
 
 def anomalies_3sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-sigma variant of the endpoint latency rule."""
-    return anomalies.anomalies_sigma(silver_rows(spark, data_dir), sigmas=3.0)
+    stats = stored(spark, "anomalies_3sigma", data_dir, anomalies.latency_stats(silver_rows(spark, data_dir)))
+    return anomalies.sigma_anomalies_from(stats, sigmas=3.0)
 
 
 def top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +128,12 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
     text = read_request_log_text(spark, data_dir)
     raw = read_request_log(spark, data_dir)
-    return quality.cleaning_yield("basic", text, clean_basic(text)).unionByName(
-        quality.cleaning_yield("extended", raw, clean_extended(raw))
+    return quality.cleaning_yield("basic", text, parse_strict_utc(F.col("timestamp")).isNotNull()).unionByName(
+        quality.cleaning_yield("extended", raw, complete_rows())
     )
 
 
@@ -199,7 +218,9 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_endpoint_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.daily_endpoint_anomalies(silver_rows(spark, data_dir))
+    stats = stored(spark, "daily_endpoint_anomalies", data_dir,
+                   anomalies.latency_stats(silver_rows(spark, data_dir), by_date=True))
+    return anomalies.daily_sigma_anomalies_from(stats)
 
 
 def daily_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +236,8 @@ def traffic_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.traffic_spikes(silver_rows(spark, data_dir))
+    hours = stored(spark, "traffic_spikes", data_dir, anomalies.hourly_counts(silver_rows(spark, data_dir)))
+    return anomalies.spikes_from(hours)
 
 
 def suspicious_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,4 +261,5 @@ def status_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bot_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.bot_agents(silver_rows(spark, data_dir))
+    per_agent = stored(spark, "bot_agents", data_dir, reports.bot_agent_stats(silver_rows(spark, data_dir)))
+    return reports.bot_agents_from(per_agent)

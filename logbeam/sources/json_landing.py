@@ -70,25 +70,25 @@ def _event_time(v: Column) -> Column:
     )
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
-    return lines.withColumn("_v", v).withColumn("_is_object", F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False)))
+def _is_object(v: Column) -> Column:
+    return F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
 
 
-def _usable(v: Column, is_object: Column) -> Column:
-    log_id = _text(v, "log_id")
-    return is_object & F.coalesce(log_id != "", F.lit(False))
+def _usable(v: Column) -> Column:
+    return _is_object(v) & F.coalesce(_text(v, "log_id") != "", F.lit(False))
 
 
-def ingest_json_lines(lines: DataFrame) -> DataFrame:
-    """Typed extended rows from landed lines (file_path, line_no, year, month, body).
+def _typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed fields and flags, in one projection.
 
-    A line is usable when it is one JSON object whose ``log_id`` is a
-    non-empty string; every usable line gives a row (re-delivered lines too).
+    Keeping all uses of the parsed value in a single projection lets Spark's
+    subexpression elimination parse each line once per projection.
     """
-    p = _parsed(lines)
-    v = F.col("_v")
-    return p.filter(_usable(v, F.col("_is_object"))).select(
+    v = F.try_parse_json(F.col("body"))
+    return lines.select(
+        "file_path",
+        "line_no",
+        "body",
         _text(v, "log_id").alias("log_id"),
         _text(v, "ip_address").alias("ip_address"),
         _event_time(v).alias("timestamp"),
@@ -100,19 +100,30 @@ def ingest_json_lines(lines: DataFrame) -> DataFrame:
         _int32(v, "bytes_sent").alias("bytes_sent"),
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
+        _is_object(v).alias("_is_object"),
+        _usable(v).alias("_usable"),
     )
 
 
+def ingest_json_lines(lines: DataFrame) -> DataFrame:
+    """Typed extended rows from landed lines (file_path, line_no, year, month, body).
+
+    A line is usable when it is one JSON object whose ``log_id`` is a
+    non-empty string; every usable line gives a row (re-delivered lines too).
+    """
+    return _typed_lines(lines).filter(F.col("_usable")).select(*INGESTED_COLUMNS)
+
+
 def quarantine_json_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot become log rows, with ``reason`` blank, malformed or missing_log_id."""
-    p = _parsed(lines)
-    v = F.col("_v")
+    v = F.try_parse_json(F.col("body"))
+    flagged = lines.select("file_path", "line_no", "body", _is_object(v).alias("_is_object"), _usable(v).alias("_usable"))
     reason = (
         F.when(F.col("body").rlike(r"^\s*$"), F.lit("blank"))
         .when(~F.col("_is_object"), F.lit("malformed"))
         .otherwise(F.lit("missing_log_id"))
     )
-    return p.filter(~_usable(v, F.col("_is_object"))).select(
+    return flagged.filter(~F.col("_usable")).select(
         "file_path", F.col("line_no").cast("int").alias("line_no"), reason.alias("reason"), "body"
     )
 
@@ -125,7 +136,7 @@ def json_schema_drift(lines: DataFrame, expected=EXPECTED_KEYS) -> DataFrame:
     parsable lines lack it.
     """
     spark = lines.sparkSession
-    objects = _parsed(lines).filter(F.col("_is_object"))
+    objects = lines.filter(_is_object(F.try_parse_json(F.col("body"))))
     seen = (
         objects.select(F.explode(F.array_distinct(F.json_object_keys("body"))).alias("key_name"))
         .groupBy("key_name")

@@ -3,6 +3,7 @@ one-row baselines are broadcast, top-k per group is limited before the shuffle."
 
 import pytest
 
+from logbeam.operators import anomalies
 from logbeam.plans import queries as Q
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -44,6 +45,15 @@ def test_building_queries_runs_no_job(spark, sf0001):
     # Tables read with a declared schema: building the plan touches no data.
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    for name in ("traffic_by_hour_and_type", "anomalies_sigma", "client_sessions", "hourly_series", "kpis"):
+    for name in ("traffic_by_hour_and_type", "endpoint_latency", "client_sessions", "hourly_series", "kpis"):
         getattr(Q, name)(spark, sf0001)
+    silver = Q.silver_rows(spark, sf0001)
+    anomalies.anomalies_sigma(silver)
+    anomalies.daily_endpoint_anomalies(silver)
+    anomalies.traffic_spikes(silver)
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_stored_intermediate_means_one_scan(spark, sf0001):
+    text = plan(Q.anomalies_sigma(spark, sf0001))
+    assert "request_log.parquet" not in text
