@@ -39,8 +39,11 @@ def start_silver_ingest(rows: DataFrame, silver_path: str, checkpoint: str, avai
     ``checkpoint`` neither loses nor repeats rows.  ``processed_at`` is the
     micro-batch time.
     """
+    # Hash-partition each micro-batch by the folder keys, so each date/country
+    # folder gets one file per micro-batch instead of one per input task.
     writer = (
         clean_extended(rows)
+        .repartition(*layers.SILVER_PARTITIONS)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*layers.SILVER_PARTITIONS)
