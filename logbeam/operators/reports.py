@@ -276,19 +276,40 @@ def performance_class_mix(silver: DataFrame) -> DataFrame:
 def endpoint_rank_within_type(performance: DataFrame) -> DataFrame:
     """Rank endpoints by traffic within their type, with share and cumulative share.
 
-    Windows are partitioned by endpoint type over the per-endpoint aggregate.
-    Each endpoint type is one window partition; that holds one row per distinct
-    endpoint of the type, not per request.
+    A window over all endpoints of a type would send every endpoint of the
+    type to one task.  Instead the ranks come from a histogram of traffic
+    levels per type (one row per distinct request count, far fewer than
+    endpoints): the rank is one plus the endpoints at higher levels, and the
+    cumulative share is the traffic at higher levels plus this endpoint's
+    position among the endpoints of its own level.  Only endpoints with
+    exactly equal traffic share a window partition.
     """
-    by_type = Window.partitionBy("endpoint_type")
-    ordered = by_type.orderBy(F.desc("total_requests"), F.asc_nulls_first("endpoint"))
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    share = ratio_pct(F.col("total_requests"), F.sum("total_requests").over(by_type))
-    return (
-        performance.select("endpoint_type", "endpoint", "total_requests")
-        .withColumn("type_rank", F.rank().over(by_type.orderBy(F.desc("total_requests"))).cast("int"))
-        .withColumn("share_of_type_pct", share)
-        .withColumn("cumulative_pct", F.sum("share_of_type_pct").over(running))
+    p = performance.select("endpoint_type", "endpoint", "total_requests")
+    levels = p.groupBy("endpoint_type", "total_requests").agg(
+        F.count(F.lit(1)).alias("_level_endpoints"), F.sum("total_requests").alias("_level_traffic")
+    )
+    higher = Window.partitionBy("endpoint_type").orderBy(F.desc("total_requests")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    levels = levels.select(
+        "endpoint_type",
+        "total_requests",
+        F.coalesce(F.sum("_level_endpoints").over(higher), F.lit(0)).alias("_endpoints_above"),
+        F.coalesce(F.sum("_level_traffic").over(higher), F.lit(0)).alias("_traffic_above"),
+        F.sum("_level_traffic").over(Window.partitionBy("endpoint_type")).alias("_type_traffic"),
+    )
+    within_level = Window.partitionBy("endpoint_type", "total_requests").orderBy(F.asc_nulls_first("endpoint"))
+    ranked = p.join(levels, ["endpoint_type", "total_requests"]).withColumn(
+        "_position", F.row_number().over(within_level)
+    )
+    cumulative = F.col("_traffic_above") + F.col("total_requests") * F.col("_position")
+    return ranked.select(
+        "endpoint_type",
+        "endpoint",
+        "total_requests",
+        (F.col("_endpoints_above") + 1).cast("int").alias("type_rank"),
+        ratio_pct(F.col("total_requests"), F.col("_type_traffic")).alias("share_of_type_pct"),
+        ratio_pct(cumulative, F.col("_type_traffic")).alias("cumulative_pct"),
     )
 
 
