@@ -218,3 +218,8 @@ def traffic_spikes(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Clock hours whose request count exceeds the mean hourly count by more than
     ``sigmas`` sample deviations (hours with rows, weighted equally)."""
     return spikes_from(hourly_counts(silver), sigmas)
+
+
+def endpoint_latency_daily(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
+    """Per date and endpoint: requests, mean and exact p95 latency, server-error rate."""
+    return latency_stats(silver, by_date=True, profile=profile).drop("_server_errors")

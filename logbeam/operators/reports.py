@@ -369,3 +369,34 @@ def suspicious_ips(
         .select("ip_address", "request_count", "error_count", "error_pct", "distinct_endpoints", "bot_share_pct")
         .orderBy(F.desc("error_pct"), F.asc_nulls_first("ip_address"))
     )
+
+
+def traffic_by_country_hour(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
+    """Hour-of-day profile per supplied country code (byte-exact, NULL a group of its own).
+
+    Shows each market's daily cycle: requests, mean latency, success rate and
+    bot share per (country, UTC hour).
+    """
+    return silver.groupBy("country", "hour_of_day").agg(
+        n().alias("total_requests"),
+        mean_rt().alias("avg_response_time"),
+        pct(F.col("status_category") == profile.success).alias("success_rate"),
+        pct(F.col("is_bot")).alias("bot_percentage"),
+    )
+
+
+def new_clients_daily(silver: DataFrame) -> DataFrame:
+    """Per day: client addresses seen for the first time, and all clients active that day.
+
+    First-seen dates come from one aggregate per address; a busy address
+    contributes one partial row per map task, never its whole traffic to one task.
+    """
+    first_seen = silver.groupBy("ip_address").agg(F.min("date").alias("date"))
+    new_per_day = first_seen.groupBy("date").agg(n().alias("new_clients"))
+    active = silver.groupBy("date").agg(F.count_distinct("ip_address").alias("active_clients"))
+    return active.join(new_per_day, "date", "left").select(
+        "date",
+        F.coalesce("new_clients", F.lit(0).cast("bigint")).alias("new_clients"),
+        "active_clients",
+        ratio_pct(F.coalesce("new_clients", F.lit(0).cast("bigint")), F.col("active_clients")).alias("new_client_pct"),
+    )

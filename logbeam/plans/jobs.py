@@ -89,14 +89,18 @@ def build_silver(spark: SparkSession, raw: DataFrame, paths: dict[str, str], as_
 
 
 def write_gold(silver: DataFrame, gold_root: str, fmt: str = "parquet") -> dict[str, str]:
-    """The four stored gold reports, unpartitioned, replacing earlier versions."""
-    gold = {
-        "traffic_by_hour": reports.traffic_by_hour_and_type(silver),
-        "endpoint_performance": reports.endpoint_performance(silver),
-        "geo_analysis": reports.geo_analysis(silver),
-        "anomalies": anomalies.anomalies_sigma(silver),
-    }
-    return layers.write_results(gold, gold_root, fmt)
+    """The four stored gold reports, unpartitioned, replacing earlier versions.
+
+    One grouping-sets pass over silver is stored under ``_aggregate`` (a hidden
+    folder readers skip) and the four tables are derived from it, so silver
+    is scanned once.
+    """
+    from logbeam.operators.gold import gold_aggregate, gold_reports
+
+    spark = silver.sparkSession
+    agg_path = f"{gold_root}/_aggregate"
+    layers.write_layer(gold_aggregate(silver), agg_path, (), fmt)
+    return layers.write_results(gold_reports(spark.read.format(fmt).load(agg_path)), gold_root, fmt)
 
 
 def run_layered_batch(spark: SparkSession, raw: DataFrame, paths: dict[str, str], as_of=None,

@@ -263,3 +263,15 @@ def status_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     per_agent = stored(spark, "bot_agents", data_dir, reports.bot_agent_stats(silver_rows(spark, data_dir)))
     return reports.bot_agents_from(per_agent)
+
+
+def endpoint_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.endpoint_latency_daily(silver_rows(spark, data_dir))
+
+
+def traffic_by_country_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.traffic_by_country_hour(silver_rows(spark, data_dir))
+
+
+def new_clients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_clients_daily(silver_rows(spark, data_dir))

@@ -207,3 +207,24 @@ JSON_INGESTED_SCHEMA = T.StructType(
         T.StructField("month", T.IntegerType()),
     ]
 )
+
+
+def read_json_logs(spark: SparkSession, landing_root: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read landed JSON files directly with Spark's JSON reader and a fixed schema.
+
+    ``year`` and ``month`` come from the folder names.  Spark's reader coerces
+    values to the declared types (a number in a text field becomes its text),
+    so use ``read_landing_lines`` with ``ingest_json_lines`` when type
+    mismatches must become NULL and unusable lines must be quarantined.
+    """
+    from logbeam.schema import EXTENDED_LOG_SCHEMA
+
+    root = landing_root.rstrip("/")
+    fields = (schema or EXTENDED_LOG_SCHEMA).fields
+    full = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in fields]
+        + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
+    )
+    return spark.read.schema(full).option("basePath", root).option("mode", "PERMISSIVE").json(
+        f"{root}/year=*/month=*/*"
+    )

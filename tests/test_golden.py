@@ -84,3 +84,28 @@ def test_latency_baseline_and_sigma_anomalies(silver):
     assert b.global_std_response == pytest.approx(2148.08, abs=0.01)
     rows = [tuple(r) for r in anomalies.anomalies_sigma(silver).collect()]
     assert rows == [("/admin", "ADMIN", 1, 5000.0, 5000.0, 100.0, "HIGH_ERROR")]
+
+
+def test_sql_over_the_cleaned_view(silver):
+    from logbeam.plans.sql_views import sql_over_logs
+
+    got = sql_over_logs(silver, "SELECT endpoint_type, count(*) AS n FROM web_logs GROUP BY endpoint_type").collect()
+    assert {r.endpoint_type: r.n for r in got} == {"WEB": 2, "API": 2, "ADMIN": 1}
+
+
+def test_gold_tables_from_one_pass_equal_the_reports(spark, sf001):
+    from logbeam.operators import gold
+    from logbeam.plans.queries import silver_rows
+    from tests.compare import as_multiset
+
+    silver = silver_rows(spark, sf001, as_of="2026-12-01 00:00:00")
+    tables = gold.gold_reports(gold.gold_aggregate(silver))
+    expect = {
+        "traffic_by_hour": reports.traffic_by_hour_and_type(silver),
+        "endpoint_performance": reports.endpoint_performance(silver),
+        "geo_analysis": reports.geo_analysis(silver),
+        "anomalies": anomalies.anomalies_sigma(silver),
+    }
+    for name, df in expect.items():
+        assert tables[name].columns == df.columns
+        assert as_multiset(tables[name].collect()) == as_multiset(df.collect()), name

@@ -79,3 +79,12 @@ def test_reading_landed_files(spark, tmp_path):
         ("landing/weblogs/year=2026/month=11/collector-000-0001.json", 3, 2026, 11, LINES[2]),
         ("landing/weblogs/year=2026/month=11/collector-000-0002.json", 1, 2026, 11, LINES[3]),
     ]
+
+
+def test_plain_json_reader_over_folders(spark, tmp_path):
+    folder = tmp_path / "weblogs" / "year=2026" / "month=11"
+    folder.mkdir(parents=True)
+    (folder / "part-1.json").write_text(LINES[0] + "\n" + LINES[2] + "\n", encoding="utf-8")
+    got = json_landing.read_json_logs(spark, str(tmp_path / "weblogs")).collect()
+    assert sorted(r.log_id for r in got) == ["a1", "a3"]
+    assert {(r.year, r.month) for r in got} == {(2026, 11)}
