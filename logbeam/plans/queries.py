@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logbeam.operators import anomalies, approx, quality, ranking, reports, series, sessions
+from pyspark.sql import functions as F
+
 from logbeam.functions.timefeatures import parse_strict_utc
 from logbeam.operators.clean import clean_basic, clean_extended, complete_rows, quarantine_invalid
-from logbeam.sources.tables import read_request_log, read_request_log_text
+from logbeam.sources.tables import read_request_log, read_request_log_as_stored, read_request_log_text
 from logbeam.sources.workspace import job_root
 
 
@@ -124,12 +126,10 @@ def top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dataset_profile(read_request_log(spark, data_dir))
+    return quality.dataset_profile(read_request_log_as_stored(spark, data_dir))
 
 
 def cleaning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     text = read_request_log_text(spark, data_dir)
     raw = read_request_log(spark, data_dir)
     return quality.cleaning_yield("basic", text, parse_strict_utc(F.col("timestamp")).isNotNull()).unionByName(
@@ -142,7 +142,7 @@ def preview_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_nulls(read_request_log(spark, data_dir))
+    return quality.check_nulls(read_request_log_as_stored(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_schema(read_request_log(spark, data_dir))
+    return quality.check_schema(read_request_log_as_stored(spark, data_dir))
 
 
 def observed_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_LOG_SCHEMA).parquet(table_path(data_dir, "request_log"))
 
 
+def read_request_log_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``request_log`` with the columns and types its files carry (for layout and null checks)."""
+    return spark.read.parquet(table_path(data_dir, "request_log"))
+
+
 def read_request_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic log rows with the time as text (``request_log_text``).
 
