@@ -1,15 +1,28 @@
 """Client sessions: a client's requests split by silences longer than a gap.
 
-A plain window partitioned by client would put every request of a busy client
-(a shared gateway can send a third of all traffic) into one task.  Instead
-the rows are windowed per (client, time bucket); each bucket learns the last
-request time and the last session start of the client's earlier buckets from
-a small per-bucket table (one row per client and active bucket), so no task
-ever holds more than one bucket of one client.
+A window over all requests of a client would put every request of a busy
+client (a shared gateway can send a third of all traffic) into one task.
+Instead the work is done in two levels:
+
+1. Rows are windowed per (client, time bucket).  Within a bucket, a
+   *fragment* starts at the bucket's first request and at every request more
+   than the gap after the previous one.  Rows are then reduced to one row per
+   (fragment, endpoint) with counts and first/last times.
+2. Fragments, far fewer than rows, are chained per client in time order: a
+   fragment opens a new session when it starts more than the gap after the
+   previous fragment ends; otherwise it continues the current session.  A
+   client has at most one fragment per active bucket plus one per session,
+   so this window stays small even for the busiest client.
+
+The row-level table of step 1 is the only one read twice (fragments and the
+final count of distinct endpoints); pass ``store`` to write it once and read
+it back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,67 +32,81 @@ from logbeam.functions.timefeatures import MICROS_PER_HOUR
 _BEFORE = Window.unboundedPreceding
 
 
-def client_sessions(
+def session_fragments(
     silver: DataFrame,
     gap_seconds: int = 30 * 60,
     bucket_micros: int = MICROS_PER_HOUR,
     client: str = "ip_address",
     time_col: str = "timestamp",
 ) -> DataFrame:
-    """One row per session: start, end, request count, distinct endpoints, duration.
-
-    A new session starts at a client's first request and at every request more
-    than ``gap_seconds`` after the previous one; equal times stay together.
-    """
+    """One row per (client, bucket, fragment start, endpoint): requests and first/last time (micros)."""
     gap_us = F.lit(gap_seconds * 1_000_000)
     rows = silver.select(
         F.col(client).alias("_client"),
         F.unix_micros(time_col).alias("_t"),
         F.col("endpoint"),
     ).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_micros)))
-
-    # Per (client, bucket): last request time of the previous active bucket.
-    buckets = rows.groupBy("_client", "_b").agg(F.max("_t").alias("_last_t"))
-    by_client = Window.partitionBy("_client").orderBy("_b")
-    buckets = buckets.withColumn("_prev_bucket_t", F.lag("_last_t").over(by_client))
-
-    # Flag session starts inside each (client, bucket).
     in_bucket = Window.partitionBy("_client", "_b").orderBy("_t")
-    flagged = rows.join(buckets.select("_client", "_b", "_prev_bucket_t"), ["_client", "_b"]).withColumn(
-        "_prev_t", F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_bucket_t"))
-    )
-    flagged = flagged.withColumn(
-        "_start", F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > gap_us), F.col("_t"))
-    )
-    # Session start so far within the bucket (NULL before the bucket's first start).
-    flagged = flagged.withColumn(
-        "_start_so_far", F.max("_start").over(in_bucket.rowsBetween(_BEFORE, Window.currentRow))
+    prev = F.lag("_t").over(in_bucket)
+    starts = rows.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > gap_us), F.col("_t")))
+    framed = starts.withColumn("_frag", F.max("_start").over(in_bucket.rowsBetween(_BEFORE, Window.currentRow)))
+    return framed.groupBy("_client", "_b", "_frag", "endpoint").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last")
     )
 
-    # Sessions carried into a bucket: the latest start among earlier buckets.
-    starts = flagged.groupBy("_client", "_b").agg(F.max("_start").alias("_bucket_last_start"))
-    carried = starts.withColumn(
-        "_carried",
-        F.max("_bucket_last_start").over(by_client.rowsBetween(_BEFORE, -1)),
-    ).select("_client", "_b", "_carried")
 
-    assigned = flagged.join(carried, ["_client", "_b"]).select(
-        "_client",
-        "_t",
-        "endpoint",
-        F.coalesce(F.col("_start_so_far"), F.col("_carried")).alias("_session"),
+def sessions_from_fragments(fragments: DataFrame, gap_seconds: int = 30 * 60, client: str = "ip_address") -> DataFrame:
+    """Chain fragments into sessions and summarise each session."""
+    gap_us = F.lit(gap_seconds * 1_000_000)
+    per_frag = fragments.groupBy("_client", "_b", "_frag").agg(F.max("_last").alias("_frag_last"))
+    by_client = Window.partitionBy("_client").orderBy("_frag")
+    prev_last = F.lag("_frag_last").over(by_client)
+    opened = per_frag.withColumn(
+        "_opens", F.when(prev_last.isNull() | (F.col("_frag") - prev_last > gap_us), F.col("_frag"))
+    )
+    mapping = opened.withColumn(
+        "_session", F.max("_opens").over(by_client.rowsBetween(_BEFORE, Window.currentRow))
+    ).select(F.col("_client").alias("_m_client"), F.col("_b").alias("_m_b"), F.col("_frag").alias("_m_frag"), "_session")
+    # Null-safe on the client, so rows without an address form their own sessions.
+    on = (
+        F.col("_client").eqNullSafe(F.col("_m_client"))
+        & (F.col("_b") == F.col("_m_b"))
+        & (F.col("_frag") == F.col("_m_frag"))
     )
-    sessions = assigned.groupBy("_client", "_session").agg(
-        F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
-        F.count(F.lit(1)).alias("request_count"),
-        F.count_distinct("endpoint").alias("distinct_endpoints"),
+    sessions = (
+        fragments.join(mapping, on)
+        .groupBy("_client", "_session")
+        .agg(
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+            F.sum("_n").alias("request_count"),
+            F.count_distinct("endpoint").alias("distinct_endpoints"),
+        )
     )
     return sessions.select(
         F.col("_client").alias(client),
         F.timestamp_micros("_first").alias("session_start"),
         F.timestamp_micros("_last").alias("session_end"),
-        "request_count",
+        F.col("request_count").cast("bigint").alias("request_count"),
         "distinct_endpoints",
         F.floor((F.col("_last") - F.col("_first")) / F.lit(1_000_000)).cast("bigint").alias("duration_seconds"),
     )
+
+
+def client_sessions(
+    silver: DataFrame,
+    gap_seconds: int = 30 * 60,
+    bucket_micros: int = MICROS_PER_HOUR,
+    client: str = "ip_address",
+    time_col: str = "timestamp",
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """One row per session: start, end, request count, distinct endpoints, duration.
+
+    A new session starts at a client's first request and at every request more
+    than ``gap_seconds`` after the previous one; equal times stay together.
+    """
+    fragments = session_fragments(silver, gap_seconds, bucket_micros, client, time_col)
+    if store is not None:
+        fragments = store(fragments)
+    return sessions_from_fragments(fragments, gap_seconds, client)

@@ -190,7 +190,9 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.client_sessions(silver_rows(spark, data_dir))
+    return sessions.client_sessions(
+        silver_rows(spark, data_dir), store=lambda df: stored(spark, "client_sessions", data_dir, df)
+    )
 
 
 def slowest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
