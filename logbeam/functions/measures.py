@@ -37,6 +37,16 @@ def bytes_total() -> Column:
     return F.sum("bytes_sent").cast("bigint")
 
 
+def with_scalar(df, one_row, name: str):
+    """Attach the single row of ``one_row`` (a global aggregate) to every row of
+    ``df`` as struct column ``name``.
+
+    Planned as a scalar subquery: the one row is computed once and inlined as a
+    value, so no join is needed.
+    """
+    return df.withColumn(name, one_row.select(F.struct(*one_row.columns)).scalar())
+
+
 def round_half_up_pct(part: str, whole: str) -> Column:
     """``100 * part / whole`` rounded half up to 2 decimals, computed exactly in integers."""
     return F.expr(f"(({part} * 20000 + {whole}) div (2 * {whole})) / 100.0").cast("double")

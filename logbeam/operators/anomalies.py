@@ -1,9 +1,9 @@
 """Anomaly detection: ratio rule (basic), sigma rules (extended), traffic spikes.
 
 Baselines are global aggregates, so they always hold exactly one row (NULL
-measures on empty input).  They reach the per-endpoint table through a
-broadcast cross join of that one row; no value goes through the Python driver
-and no per-endpoint table is collected.
+measures on empty input).  They reach the per-endpoint table as a scalar
+subquery: computed once and inlined as a value, with no join; no value goes
+through the Python driver and no per-endpoint table is collected.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.functions.measures import cnt, mean_rt, n, pct, round_half_up_pct
+from logbeam.functions.measures import cnt, mean_rt, n, pct, round_half_up_pct, with_scalar
 from logbeam.functions.timefeatures import MICROS_PER_HOUR, hour_start
 from logbeam.profiles import BASIC, EXTENDED, Profile
 
@@ -44,12 +44,12 @@ def ratio_anomalies_from(stats: DataFrame, latency_factor: float = 3.0, max_erro
     latency counts, so it is exact and needs no second pass over the rows.
     """
     baseline = stats.agg(
-        F.try_divide(F.sum("_rt_sum").cast("double"), F.sum("_rt_count")).alias("_baseline_rt")
+        F.try_divide(F.sum("_rt_sum").cast("double"), F.sum("_rt_count")).alias("rt")
     )
-    slow = F.col("avg_response_time") > F.col("_baseline_rt") * F.lit(latency_factor)
+    slow = F.col("avg_response_time") > F.col("_baseline.rt") * F.lit(latency_factor)
     failing = F.col("error_rate") > max_error_pct
     return (
-        stats.crossJoin(F.broadcast(baseline))
+        with_scalar(stats, baseline, "_baseline")
         .filter(F.coalesce(slow, F.lit(False)) | F.coalesce(failing, F.lit(False)))
         .select("endpoint", "request_count", "avg_response_time", "error_rate")
         .orderBy(F.desc("error_rate"), F.asc_nulls_first("endpoint"))
@@ -118,15 +118,14 @@ def latency_baseline(latency: DataFrame) -> DataFrame:
 
 
 def _flag_sigma(stats: DataFrame, baseline: DataFrame, join_keys: list[str], sigmas: float, max_error_pct: float):
-    slow = F.coalesce(
-        F.col("avg_response_time") > F.col("global_avg_response") + F.lit(sigmas) * F.col("global_std_response"),
-        F.lit(False),
-    )
-    failing = F.coalesce(F.col("error_rate") > max_error_pct, F.lit(False))
     if join_keys:
         joined = stats.join(baseline, join_keys)
+        mean, std = F.col("global_avg_response"), F.col("global_std_response")
     else:
-        joined = stats.crossJoin(F.broadcast(baseline))
+        joined = with_scalar(stats, baseline, "_baseline")
+        mean, std = F.col("_baseline.global_avg_response"), F.col("_baseline.global_std_response")
+    slow = F.coalesce(F.col("avg_response_time") > mean + F.lit(sigmas) * std, F.lit(False))
+    failing = F.coalesce(F.col("error_rate") > max_error_pct, F.lit(False))
     return joined.filter(slow | failing).withColumn(
         "anomaly_type", F.when(slow, F.lit("SLOW")).otherwise(F.lit("HIGH_ERROR"))
     )
@@ -200,7 +199,8 @@ def spikes_from(hours: DataFrame, sigmas: float = 3.0) -> DataFrame:
         F.stddev_samp("request_count").alias("baseline_std"),
     )
     return (
-        hours.crossJoin(F.broadcast(baseline))
+        with_scalar(hours, baseline, "_baseline")
+        .withColumns({"baseline_mean": F.col("_baseline.baseline_mean"), "baseline_std": F.col("_baseline.baseline_std")})
         .filter(F.col("request_count") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_std"))
         .select(
             "window_start",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logbeam.functions.measures import bytes_total, cnt, mean_rt, n, pct, ratio_pct
+from logbeam.functions.measures import bytes_total, cnt, mean_rt, n, pct, ratio_pct, with_scalar
 from logbeam.profiles import BASIC, EXTENDED, Profile
 
 
@@ -333,10 +333,11 @@ def bot_agent_stats(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame
 
 
 def bot_agents_from(per_agent: DataFrame) -> DataFrame:
-    """Adds each agent's share of all bot rows; the total is the sum over agents (one row, broadcast)."""
-    total = per_agent.agg(F.sum("request_count").alias("_bot_rows"))
+    """Adds each agent's share of all bot rows; the total is the sum over agents (a scalar subquery)."""
+    total = per_agent.agg(F.sum("request_count").alias("rows"))
     return (
-        per_agent.crossJoin(F.broadcast(total))
+        with_scalar(per_agent, total, "_total")
+        .withColumn("_bot_rows", F.col("_total.rows"))
         .select(
             "user_agent",
             "request_count",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logbeam.functions.measures import with_scalar
 from logbeam.functions.timefeatures import parse_iso_utc
 
 # The nine fields every landed record should carry, in layout order.
@@ -143,10 +144,10 @@ def json_schema_drift(lines: DataFrame, expected=EXPECTED_KEYS) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("line_count"))
     )
     wanted = spark.createDataFrame([(k,) for k in expected], "key_name string")
-    total = objects.agg(F.count(F.lit(1)).alias("_parsable"))
+    total = objects.agg(F.count(F.lit(1)).alias("lines"))
     return (
-        seen.join(wanted, "key_name", "full")
-        .crossJoin(F.broadcast(total))
+        with_scalar(seen.join(wanted, "key_name", "full"), total, "_total")
+        .withColumn("_parsable", F.col("_total.lines"))
         .select(
             "key_name",
             F.coalesce("line_count", F.lit(0).cast("bigint")).alias("line_count"),

@@ -3,7 +3,7 @@ one-row baselines are broadcast, top-k per group is limited before the shuffle."
 
 import pytest
 
-from logbeam.operators import anomalies
+from logbeam.operators import anomalies, sessions
 from logbeam.plans import queries as Q
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -31,9 +31,10 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert "IsNotNull(timestamp)" in text and "IsNotNull(endpoint)" in text
 
 
-def test_one_row_baseline_is_broadcast(spark, sf0001):
+def test_one_row_baseline_is_a_scalar_subquery(spark, sf0001):
     text = plan(Q.anomalies_sigma(spark, sf0001))
-    assert "BroadcastNestedLoopJoin" in text or "BroadcastExchange" in text
+    assert "Subquery" in text
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
 def test_top_k_per_group_limited_before_shuffle(spark, sf0001):
@@ -45,9 +46,10 @@ def test_building_queries_runs_no_job(spark, sf0001):
     # Tables read with a declared schema: building the plan touches no data.
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    for name in ("traffic_by_hour_and_type", "endpoint_latency", "client_sessions", "hourly_series", "kpis"):
+    for name in ("traffic_by_hour_and_type", "endpoint_latency", "hourly_series", "kpis"):
         getattr(Q, name)(spark, sf0001)
     silver = Q.silver_rows(spark, sf0001)
+    sessions.client_sessions(silver)
     anomalies.anomalies_sigma(silver)
     anomalies.daily_endpoint_anomalies(silver)
     anomalies.traffic_spikes(silver)
