@@ -269,9 +269,30 @@ def dedup_stream(rows: DataFrame, buckets: int = 1024, watermark_delay: str = "1
     )
 
 
-def start_dedup(rows: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+IDS_PER_BUCKET_PER_DAY = 5_000
+
+
+def dedup_buckets(spark: SparkSession, root: str, rows_per_day: float) -> int:
+    """Number of id buckets for a de-duplication stream, fixed for its checkpoint's lifetime.
+
+    Chosen on the first run so a bucket's state holds about
+    ``IDS_PER_BUCKET_PER_DAY`` ids (at most one day of ids is kept), then stored
+    beside the checkpoint and reused: state is keyed by bucket, so the number
+    must never change for an existing checkpoint.
+    """
+    from logbeam.sources.files import path_exists
+
+    path = f"{root}/_dedup_buckets"
+    if path_exists(spark, path):
+        return int(spark.read.json(path).first()["buckets"])
+    buckets = int(min(1 << 20, max(64, rows_per_day // IDS_PER_BUCKET_PER_DAY)))
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(path)
+    return buckets
+
+
+def start_dedup(rows: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, buckets: int = 1024):
     writer = (
-        dedup_stream(rows)
+        dedup_stream(rows, buckets=buckets)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -282,6 +303,15 @@ def start_dedup(rows: DataFrame, out_path: str, checkpoint: str, available_now:
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logbeam.sources.tables import read_request_log
+
     root = job_root(spark, "stream_dedup", data_dir)
-    _run_to_end(start_dedup(request_log_stream(spark, data_dir), f"{root}/passed", f"{root}/_checkpoint"))
+    raw = read_request_log(spark, data_dir)
+    span = raw.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"), F.count(F.lit(1)).alias("n"))
+    lo, hi, total = span.first()
+    days = max(1.0, (hi - lo).total_seconds() / 86400) if lo and hi else 1.0
+    buckets = dedup_buckets(spark, root, total / days)
+    _run_to_end(
+        start_dedup(request_log_stream(spark, data_dir), f"{root}/passed", f"{root}/_checkpoint", buckets=buckets)
+    )
     return spark.read.schema(REQUEST_LOG_SCHEMA).parquet(f"{root}/passed")
