@@ -125,3 +125,12 @@ def test_endpoint_alerts_match_batch(spark, landing, tmp_path):
     sql = reference_sql("stream_endpoint_alerts").replace("count(*) >= 20", "count(*) >= 2")
     want = as_multiset(con.execute(sql).fetchall())
     assert got == want, diff(got, want)
+
+
+def test_dedup_bucket_count_is_kept_with_the_checkpoint(spark, tmp_path):
+    root = str(tmp_path / "dedup")
+    first = S.dedup_buckets(spark, root, rows_per_day=10_000_000)
+    assert first == 10_000_000 // S.IDS_PER_BUCKET_PER_DAY
+    # A later run on a larger input must keep the bucket count of the existing state.
+    assert S.dedup_buckets(spark, root, rows_per_day=1e12) == first
+    assert S.dedup_buckets(spark, str(tmp_path / "small"), rows_per_day=10) == 64
