@@ -223,3 +223,47 @@ def traffic_spikes(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def endpoint_latency_daily(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
     """Per date and endpoint: requests, mean and exact p95 latency, server-error rate."""
     return latency_stats(silver, by_date=True, profile=profile).drop("_server_errors")
+
+
+def error_burst_windows(
+    silver: DataFrame, min_requests: int = 5, max_error_pct: float = 5.0, profile: Profile = EXTENDED
+) -> DataFrame:
+    """Runs of consecutive clock hours in which an endpoint keeps failing.
+
+    An hour is failing for an endpoint when it has at least ``min_requests``
+    requests and a server-error rate above ``max_error_pct``.  Consecutive
+    failing hours form one burst (hour index minus its rank within the
+    endpoint is constant along a run).  The window runs over per-(endpoint,
+    hour) aggregates, so an endpoint holds at most one row per hour of the
+    period, whatever its traffic.
+    """
+    from pyspark.sql.window import Window
+
+    server = F.col("status_category") == profile.server_error
+    hours = silver.groupBy("endpoint", hour_start("timestamp").alias("hour")).agg(
+        n().alias("requests"), cnt(server).alias("server_errors")
+    )
+    rate = F.try_divide(F.col("server_errors") * F.lit(100.0), F.col("requests"))
+    failing = hours.withColumn("error_rate", rate).filter(
+        (F.col("requests") >= min_requests) & (F.col("error_rate") > max_error_pct)
+    )
+    index = (F.unix_micros("hour") / F.lit(MICROS_PER_HOUR)).cast("bigint")
+    runs = failing.withColumn(
+        "_run", index - F.row_number().over(Window.partitionBy("endpoint").orderBy("hour"))
+    )
+    return runs.groupBy("endpoint", "_run").agg(
+        F.min("hour").alias("burst_start"),
+        F.max("hour").alias("_last_hour"),
+        F.count(F.lit(1)).alias("failing_hours"),
+        F.sum("requests").alias("requests"),
+        F.sum("server_errors").alias("server_errors"),
+        F.max("error_rate").alias("peak_error_rate"),
+    ).select(
+        "endpoint",
+        "burst_start",
+        F.timestamp_micros(F.unix_micros("_last_hour") + F.lit(MICROS_PER_HOUR)).alias("burst_end"),
+        "failing_hours",
+        F.col("requests").cast("bigint").alias("requests"),
+        F.col("server_errors").cast("bigint").alias("server_errors"),
+        "peak_error_rate",
+    )

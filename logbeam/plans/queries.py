@@ -276,3 +276,7 @@ def traffic_by_country_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_clients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.new_clients_daily(silver_rows(spark, data_dir))
+
+
+def error_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.error_burst_windows(silver_rows(spark, data_dir))

@@ -165,3 +165,13 @@ def test_time_features_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(5, 1, dt.date(2026, 11, 1)), (23, 1, dt.date(2026, 11, 1))]
     assert sorted(tuple(r) for r in basic) == [(5, 1), (23, 1)]
+
+
+def test_error_bursts_split_on_a_healthy_hour(spark):
+    rows = []
+    for hour, errors in ((1, 2), (2, 1), (3, 0), (4, 3)):
+        t = f"2026-11-01 {hour:02d}:10:00"
+        rows += [_row(ep="/pay", t=t, sc=500)[:6]] * errors + [_row(ep="/pay", t=t)[:6]] * (10 - errors)
+    got = anomalies.error_burst_windows(clean_extended(extended_logs(spark, rows))).collect()
+    spans = sorted((r.burst_start.hour, r.burst_end.hour, r.failing_hours, r.server_errors) for r in got)
+    assert spans == [(1, 3, 2, 3), (4, 5, 1, 3)]
