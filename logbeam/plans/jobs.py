@@ -192,14 +192,27 @@ def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_json_ingest(spark: SparkSession, lines: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     """Store usable lines as a country-partitioned raw layer and the rest as a quarantine table.
 
-    Returns the typed rows (as parsed, so an empty-string country stays empty).
+    Parsing is the costly step, so the typed lines are kept (memory, then
+    local disk) while both tables are written and released afterwards; a lost
+    executor's share is recomputed from the source.  When the input arrives in
+    fewer splits than the cluster has cores (a few large files), it is spread
+    over the cores before parsing.  Returns the typed rows (as parsed, so an
+    empty-string country stays empty).
     """
-    from logbeam.sources.json_landing import ingest_json_lines, quarantine_json_lines
-
-    rows = ingest_json_lines(lines)
-    layers.write_layer(rows, f"{root}/raw", ("country",), fmt)
-    layers.write_layer(quarantine_json_lines(lines), f"{root}/quarantine", (), fmt)
-    return rows
+    from pyspark import StorageLevel
+
+    from logbeam.sources.json_landing import ingest_json_lines, quarantined_lines, typed_lines, usable_rows
+
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    typed = typed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        layers.write_layer(usable_rows(typed), f"{root}/raw", ("country",), fmt)
+        layers.write_layer(quarantined_lines(typed), f"{root}/quarantine", (), fmt)
+    finally:
+        typed.unpersist()
+    return ingest_json_lines(lines)
 
 
 def json_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

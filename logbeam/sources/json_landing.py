@@ -79,7 +79,7 @@ def _usable(v: Column) -> Column:
     return _is_object(v) & F.coalesce(_text(v, "log_id") != "", F.lit(False))
 
 
-def _typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and flags, in one projection.
 
     Keeping all uses of the parsed value in a single projection lets Spark's
@@ -112,13 +112,16 @@ def ingest_json_lines(lines: DataFrame) -> DataFrame:
     A line is usable when it is one JSON object whose ``log_id`` is a
     non-empty string; every usable line gives a row (re-delivered lines too).
     """
-    return _typed_lines(lines).filter(F.col("_usable")).select(*INGESTED_COLUMNS)
+    return usable_rows(typed_lines(lines))
 
 
-def quarantine_json_lines(lines: DataFrame) -> DataFrame:
-    """Lines that cannot become log rows, with ``reason`` blank, malformed or missing_log_id."""
-    v = F.try_parse_json(F.col("body"))
-    flagged = lines.select("file_path", "line_no", "body", _is_object(v).alias("_is_object"), _usable(v).alias("_usable"))
+def usable_rows(typed: DataFrame) -> DataFrame:
+    """The typed log rows of the usable lines of ``typed_lines`` output."""
+    return typed.filter(F.col("_usable")).select(*INGESTED_COLUMNS)
+
+
+def quarantined_lines(flagged: DataFrame) -> DataFrame:
+    """Unusable lines, with the reason, from lines carrying ``_is_object`` and ``_usable`` flags."""
     reason = (
         F.when(F.col("body").rlike(r"^\s*$"), F.lit("blank"))
         .when(~F.col("_is_object"), F.lit("malformed"))
@@ -129,6 +132,14 @@ def quarantine_json_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_json_lines(lines: DataFrame) -> DataFrame:
+    """Lines that cannot become log rows, with ``reason`` blank, malformed or missing_log_id."""
+    v = F.try_parse_json(F.col("body"))
+    return quarantined_lines(
+        lines.select("file_path", "line_no", "body", _is_object(v).alias("_is_object"), _usable(v).alias("_usable"))
+    )
+
+
 def json_schema_drift(lines: DataFrame, expected=EXPECTED_KEYS) -> DataFrame:
     """Top-level keys of the parsable lines against the expected fields.
 
