@@ -1,4 +1,5 @@
-"""The strict text-time parser agrees with Python's calendar on generated field values."""
+"""Generated-input checks: strict text-time parsing against Python's calendar, and
+exact half-up rounding of percentages against Python's decimal arithmetic."""
 
 import datetime as dt
 
@@ -47,3 +48,19 @@ def test_parser_matches_python_calendar(spark, values):
             assert row.us == (want - epoch) // dt.timedelta(microseconds=1), row.s
             assert row.h == want.hour and row.d == want.date()
             assert row.w == want.isoweekday() % 7 + 1  # 1 = Sunday
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 10**12), st.integers(0, 10**12)), min_size=50, max_size=200))
+def test_half_up_percentage_is_exact(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from logbeam.functions.measures import round_half_up_pct
+
+    rows = [(min(c, n), n) for n, c in pairs]
+    df = spark.createDataFrame(rows, "c long, n long")
+    got = df.select("c", "n", round_half_up_pct("c", "n").alias("r")).collect()
+    for r in got:
+        exact = Decimal(100 * r.c) / Decimal(r.n)
+        want = exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r.r == float(want), (r.c, r.n)
