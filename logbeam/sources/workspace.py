@@ -2,31 +2,45 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``; on a cluster a machine-local folder would lose data
-when an executor goes away.  Only a local-mode session without that setting
-gets a fresh temporary folder of its own.
+when an executor goes away.  The folder is the same in every session, so a job
+started again finds what it stored before.  Only a local-mode session without
+that setting gets a fresh temporary folder of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The configured folder itself, not the per-session folder Spark makes inside it."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if sc.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not root and sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="logbeam-")
         sc.setCheckpointDir(root)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running logbeam jobs")
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running logbeam jobs")
+    return root.rstrip("/")
 
 
 def job_root(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` over ``source``: a rerun on the same input replaces it."""
+    """The folder of ``job`` over ``source``, the same in every session."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/logbeam/{job}/{tag}"
+
+
+def stored_table(spark: SparkSession, label: str, table: DataFrame) -> DataFrame:
+    """Write an intermediate table once and read it back, cutting its lineage.
+
+    Each call writes a new folder, so results built on earlier calls stay readable.
+    """
+    path = f"{checkpoint_root(spark)}/logbeam/intermediate/{label}-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
