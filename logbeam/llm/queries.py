@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.llm import language_id, mixing, packing, token_counts, top_k, vector_tree
+from logbeam.llm import language_id, licences, mixing, packing, repeated_text, simhash, token_counts, top_k, vector_tree
 from logbeam.sources.tables import table_path
 
 
@@ -23,6 +23,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence texts and notices in every document."""
+    return licences.document_licences(read(spark, data_dir, "documents"))
+
+
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest rows found for each twentieth embedding."""
     embeddings = read(spark, data_dir, "embeddings")
@@ -34,6 +39,11 @@ def piece_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.document_token_counts(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and its group of near duplicates."""
+    return simhash.near_duplicates(spark, read(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language_id.identify_languages(read(spark, data_dir, "documents")).select(
@@ -45,6 +55,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_plan(read(spark, data_dir, "documents"))
 
 
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the text that an earlier one has too."""
+    kept = repeated_text.without_repeats(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in sequences of 4096, with a checksum of the ids."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
