@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The configured folder itself, not the per-session folder Spark makes inside it."""
@@ -40,7 +42,13 @@ def stored_table(spark: SparkSession, label: str, table: DataFrame) -> DataFrame
     """Write an intermediate table once and read it back, cutting its lineage.
 
     Each call writes a new folder, so results built on earlier calls stay readable.
+    The shuffle files behind the table go as soon as it is written.
     """
     path = f"{checkpoint_root(spark)}/logbeam/intermediate/{label}-{uuid.uuid4().hex}"
-    table.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(table.schema).parquet(path)
