@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logbeam.sources.workspace import stored_table
+
 ANCHOR = 16
 #: Bytes of text whose anchors are found at a time, and windows that are sorted at a time.
 BUFFER_BYTES, SORTED_WINDOWS = 4_000_000, 3_000_000
@@ -144,7 +146,7 @@ def _pack(docs, starts, counts, places, contexts, depth) -> bytes:
     used = np.arange(contexts.shape[1]) < (counts + depth - 1)[:, None]
     # The bytes of a number stand apart, which compresses better.
     raw = [np.ascontiguousarray(c.astype(t)).view("u1").reshape(len(docs), -1).T.tobytes() for c, (_, t) in zip(columns, _FIELDS)]
-    return len(docs).to_bytes(4, "little") + ZstdCompressor(level=1).compress(b"".join(raw) + contexts[used].tobytes())
+    return len(docs).to_bytes(4, "little") + ZstdCompressor(level=3).compress(b"".join(raw) + contexts[used].tobytes())
 
 
 def _unpack(payload: bytes, width: int, depth: int) -> tuple[np.ndarray, ...]:
@@ -237,7 +239,7 @@ def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
     ``n_removed`` and ``n_spans``, the number of gaps.  A null text is empty.
     Windows are judged on the texts as given and never cross documents; rows that share a ``doc_id`` are one document in that regard.
     """
-    spans = repeated_spans(documents, depth).groupBy(F.col("doc_id").alias("_doc")).agg(
+    spans = stored_table(documents.sparkSession, "repeated-spans", repeated_spans(documents, depth)).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = documents.join(spans, F.col("doc_id") == F.col("_doc"), "left")
 
