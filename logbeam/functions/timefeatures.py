@@ -18,9 +18,9 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Text time accepted by the basic profile: exactly yyyy-MM-dd HH:mm:ss, two-digit
 # fields, one space, nothing before or after.
-STRICT_TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+STRICT_TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # ISO-like text accepted from JSON landing files: T or space separator, optional Z.
-JSON_TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z?$"
+JSON_TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -201,7 +201,7 @@ def dedup_logs(raw: DataFrame, key: str = "log_id", order_by: str = "received_at
 
 def ip_country_conflicts(silver: DataFrame) -> DataFrame:
     """Client addresses seen with two or more normalised country codes."""
-    code = F.upper(F.trim(F.col("country")))
+    code = F.upper(F.regexp_replace("country", r"^\s+|\s+\z", ""))
     code = F.when(code != "", code)
     per_code = silver.groupBy("ip_address", code.alias("code")).agg(n().alias("rows"))
     coded = F.col("code").isNotNull()

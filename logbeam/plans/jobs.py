@@ -21,7 +21,8 @@ from logbeam.operators.clean import clean_basic, clean_extended, quarantine_inva
 from logbeam.schema import SILVER_SCHEMA
 from logbeam.sources import layers
 from logbeam.sources.files import write_complete
-from logbeam.sources.tables import read_request_log, read_request_log_text
+from logbeam.sources.inputs import input_files, is_current, record
+from logbeam.sources.tables import read_request_log, read_request_log_text, table_path
 from logbeam.sources.workspace import job_root
 
 BASIC_OUTPUTS = ("traffic_by_hour", "endpoint_stats", "top_ips", "performance_by_type", "anomalies", "processed_data")
@@ -123,14 +124,19 @@ def run_layered_batch(spark: SparkSession, raw: DataFrame, paths: dict[str, str]
 
 def layered_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole extended-profile job: bronze, silver, four stored gold tables, four returned reports."""
-    return run_layered_batch(spark, read_request_log(spark, data_dir), layer_paths(spark, data_dir))
+    files = input_files(spark, table_path(data_dir, "request_log"))
+    counts = run_layered_batch(spark, read_request_log(spark, data_dir), layer_paths(spark, data_dir))
+    record(spark, job_root(spark, "layers", data_dir), files)
+    return counts
 
 
 def ensure_silver(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Build the stored layers for ``data_dir`` unless a completed silver layer is already there."""
-    paths = layer_paths(spark, data_dir)
-    if not write_complete(spark, paths["silver"]):
+    """Build the stored layers for ``data_dir`` unless a complete silver layer of the same files is already there."""
+    paths, root = layer_paths(spark, data_dir), job_root(spark, "layers", data_dir)
+    if not (write_complete(spark, paths["silver"]) and is_current(spark, root, data_dir, "request_log")):
+        files = input_files(spark, table_path(data_dir, "request_log"))
         build_silver(spark, read_request_log(spark, data_dir), paths)
+        record(spark, root, files)
     return paths
 
 
@@ -218,13 +224,16 @@ def run_json_ingest(spark: SparkSession, lines: DataFrame, root: str, fmt: str =
 def json_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from logbeam.sources.tables import read_json_log_lines
 
-    return run_json_ingest(spark, read_json_log_lines(spark, data_dir), job_root(spark, "json_ingest", data_dir))
+    root, files = job_root(spark, "json_ingest", data_dir), input_files(spark, table_path(data_dir, "json_log_lines"))
+    rows = run_json_ingest(spark, read_json_log_lines(spark, data_dir), root)
+    record(spark, root, files)
+    return rows
 
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quarantine table of the JSON ingestion (runs the ingestion when missing)."""
+    """The stored quarantine table of the JSON ingestion (runs the ingestion when it is missing or the lines have changed)."""
     root = job_root(spark, "json_ingest", data_dir)
-    if not write_complete(spark, f"{root}/quarantine"):
+    if not (write_complete(spark, f"{root}/quarantine") and is_current(spark, root, data_dir, "json_log_lines")):
         json_ingest_job(spark, data_dir)
     return spark.read.parquet(f"{root}/quarantine")
 

@@ -9,19 +9,7 @@ from logbeam.functions.timefeatures import parse_strict_utc
 from logbeam.operators import anomalies, approx, quality, ranking, reports, series, sessions
 from logbeam.operators.clean import clean_basic, clean_extended, complete_rows, quarantine_invalid
 from logbeam.sources.tables import read_request_log, read_request_log_as_stored, read_request_log_text
-from logbeam.sources.workspace import job_root
-
-
-def stored(spark: SparkSession, query: str, data_dir: str, table: DataFrame) -> DataFrame:
-    """Write a small intermediate table (one row per key) once and read it back.
-
-    Used where a query needs both a per-key table and a baseline derived from
-    it: the source rows are then scanned once, and the lineage is cut.  The
-    folder is fixed per query and input, so a rerun replaces it.
-    """
-    path = f"{job_root(spark, query, data_dir)}/intermediate"
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+from logbeam.sources.workspace import stored_table
 
 
 def basic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +49,7 @@ def global_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = stored(spark, "anomalies_ratio", data_dir, anomalies.ratio_stats(basic_rows(spark, data_dir)))
+    stats = stored_table(spark, "anomalies_ratio", anomalies.ratio_stats(basic_rows(spark, data_dir)))
     return anomalies.ratio_anomalies_from(stats)
 
 
@@ -110,13 +98,13 @@ def latency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = stored(spark, "anomalies_sigma", data_dir, anomalies.latency_stats(silver_rows(spark, data_dir)))
+    stats = stored_table(spark, "anomalies_sigma", anomalies.latency_stats(silver_rows(spark, data_dir)))
     return anomalies.sigma_anomalies_from(stats, sigmas=2.0)
 
 
 def anomalies_3sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-sigma variant of the endpoint latency rule."""
-    stats = stored(spark, "anomalies_3sigma", data_dir, anomalies.latency_stats(silver_rows(spark, data_dir)))
+    stats = stored_table(spark, "anomalies_3sigma", anomalies.latency_stats(silver_rows(spark, data_dir)))
     return anomalies.sigma_anomalies_from(stats, sigmas=3.0)
 
 
@@ -190,7 +178,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.client_sessions(
-        silver_rows(spark, data_dir), store=lambda df: stored(spark, "client_sessions", data_dir, df)
+        silver_rows(spark, data_dir), store=lambda df: stored_table(spark, "client_sessions", df)
     )
 
 
@@ -219,8 +207,7 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_endpoint_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = stored(spark, "daily_endpoint_anomalies", data_dir,
-                   anomalies.latency_stats(silver_rows(spark, data_dir), by_date=True))
+    stats = stored_table(spark, "daily_endpoint_anomalies", anomalies.latency_stats(silver_rows(spark, data_dir), by_date=True))
     return anomalies.daily_sigma_anomalies_from(stats)
 
 
@@ -237,7 +224,7 @@ def traffic_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours = stored(spark, "traffic_spikes", data_dir, anomalies.hourly_counts(silver_rows(spark, data_dir)))
+    hours = stored_table(spark, "traffic_spikes", anomalies.hourly_counts(silver_rows(spark, data_dir)))
     return anomalies.spikes_from(hours)
 
 
@@ -262,7 +249,7 @@ def status_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bot_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    per_agent = stored(spark, "bot_agents", data_dir, reports.bot_agent_stats(silver_rows(spark, data_dir)))
+    per_agent = stored_table(spark, "bot_agents", reports.bot_agent_stats(silver_rows(spark, data_dir)))
     return reports.bot_agents_from(per_agent)
 
 

@@ -71,6 +71,19 @@ def _event_time(v: Column) -> Column:
     )
 
 
+def parsed_line(body: str) -> Column:
+    """The line's JSON value, or null unless the line is one complete value.
+
+    The parser stops after the first value, so the line is parsed as the first
+    item of an array whose second is the line's hash: anything else in the line
+    would stand between them.  An object that repeats a key is ambiguous and
+    counts as malformed.
+    """
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def _is_object(v: Column) -> Column:
     return F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
 
@@ -85,7 +98,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     Keeping all uses of the parsed value in a single projection lets Spark's
     subexpression elimination parse each line once per projection.
     """
-    v = F.try_parse_json(F.col("body"))
+    v = parsed_line("body")
     return lines.select(
         "file_path",
         "line_no",
@@ -134,7 +147,7 @@ def quarantined_lines(flagged: DataFrame) -> DataFrame:
 
 def quarantine_json_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot become log rows, with ``reason`` blank, malformed or missing_log_id."""
-    v = F.try_parse_json(F.col("body"))
+    v = parsed_line("body")
     return quarantined_lines(
         lines.select("file_path", "line_no", "body", _is_object(v).alias("_is_object"), _usable(v).alias("_usable"))
     )
@@ -148,7 +161,7 @@ def json_schema_drift(lines: DataFrame, expected=EXPECTED_KEYS) -> DataFrame:
     parsable lines lack it.
     """
     spark = lines.sparkSession
-    objects = lines.filter(_is_object(F.try_parse_json(F.col("body"))))
+    objects = lines.filter(_is_object(parsed_line("body")))
     seen = (
         objects.select(F.explode(F.array_distinct(F.json_object_keys("body"))).alias("key_name"))
         .groupBy("key_name")

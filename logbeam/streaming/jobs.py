@@ -13,14 +13,18 @@ from logbeam.operators.clean import clean_extended
 from logbeam.profiles import EXTENDED
 from logbeam.schema import REQUEST_LOG_SCHEMA
 from logbeam.sources import layers
-from logbeam.sources.workspace import job_root
+from logbeam.sources.inputs import incremental_root
 from logbeam.streaming.changelog import batch_writer, read_latest
 from logbeam.streaming.sources import request_log_stream
 
-LATENESS = "4 days"
+# A row may be up to four days late, and its file may be read up to four days out of order.
+WATERMARK = "8 days"
 LATENESS_SECONDS = 4 * 86400
 
 
+FILES_PER_FOLDER = 4
+
+
 def _run_to_end(query) -> None:
     """Block until an available-now query has consumed everything; surface its error."""
     query.awaitTermination()
@@ -39,11 +43,12 @@ def start_silver_ingest(rows: DataFrame, silver_path: str, checkpoint: str, avai
     ``checkpoint`` neither loses nor repeats rows.  ``processed_at`` is the
     micro-batch time.
     """
-    # Hash-partition each micro-batch by the folder keys, so each date/country
-    # folder gets one file per micro-batch instead of one per input task.
+    # Hash-partition each micro-batch by the folder keys and a salt, so each date/country
+    # folder gets a few files per micro-batch and no large one falls to a single task.
+    salt = F.pmod(F.xxhash64("log_id"), F.lit(FILES_PER_FOLDER))
     writer = (
         clean_extended(rows)
-        .repartition(*layers.SILVER_PARTITIONS)
+        .repartition(*layers.SILVER_PARTITIONS, salt)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*layers.SILVER_PARTITIONS)
@@ -55,7 +60,7 @@ def start_silver_ingest(rows: DataFrame, silver_path: str, checkpoint: str, avai
 
 
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = job_root(spark, "stream_ingest", data_dir)
+    root = incremental_root(spark, "stream_ingest", data_dir, "request_log")
     _run_to_end(start_silver_ingest(request_log_stream(spark, data_dir), f"{root}/silver", f"{root}/_checkpoint"))
     return layers.read_silver(spark, f"{root}/silver")
 
@@ -94,13 +99,13 @@ ALERT_SCHEMA = T.StructType(
 def hourly_traffic_updates(rows: DataFrame) -> DataFrame:
     """Per event-time clock hour: requests, server errors, mean latency.
 
-    The watermark (four days of event time) bounds the aggregation state:
+    The watermark (eight days of event time) bounds the aggregation state:
     hours older than the watermark are final and leave the state store.
     """
     server = F.col("status_category") == EXTENDED.server_error
     return (
         kept_for_windows(rows)
-        .withWatermark("timestamp", LATENESS)
+        .withWatermark("timestamp", WATERMARK)
         .groupBy(F.window("timestamp", "1 hour"))
         .agg(n().alias("total_requests"), cnt(server).alias("server_errors"), mean_rt().alias("avg_response_time"))
         .select(
@@ -118,7 +123,7 @@ def endpoint_hour_updates(rows: DataFrame) -> DataFrame:
     server = F.col("status_category") == EXTENDED.server_error
     return (
         kept_for_windows(rows)
-        .withWatermark("timestamp", LATENESS)
+        .withWatermark("timestamp", WATERMARK)
         .groupBy(F.window("timestamp", "1 hour"), "endpoint")
         .agg(n().alias("request_count"), cnt(server).alias("server_errors"))
         .select(
@@ -140,7 +145,7 @@ def start_changelog(updates: DataFrame, path: str, checkpoint: str, available_no
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = job_root(spark, "stream_hourly_traffic", data_dir)
+    root = incremental_root(spark, "stream_hourly_traffic", data_dir, "request_log")
     _run_to_end(start_changelog(hourly_traffic_updates(request_log_stream(spark, data_dir)),
                                 f"{root}/changes", f"{root}/_checkpoint"))
     return read_latest(spark, f"{root}/changes", ["window_start"], HOURLY_SCHEMA)
@@ -151,7 +156,7 @@ def current_alerts(latest: DataFrame, min_requests: int = 20, max_error_rate: fl
 
 
 def stream_endpoint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = job_root(spark, "stream_endpoint_alerts", data_dir)
+    root = incremental_root(spark, "stream_endpoint_alerts", data_dir, "request_log")
     _run_to_end(start_changelog(endpoint_hour_updates(request_log_stream(spark, data_dir)),
                                 f"{root}/changes", f"{root}/_checkpoint"))
     return current_alerts(read_latest(spark, f"{root}/changes", ["window_start", "endpoint"], ALERT_SCHEMA))
@@ -159,9 +164,11 @@ def stream_endpoint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ de-duplication
 
+# Number of id buckets that state is kept by; fixed for the life of a checkpoint.
+DEDUP_BUCKETS = 1024
 DEDUP_WINDOW_US = 24 * 3600 * 1_000_000
 # State per hash bucket of log_id: the ids passed in the last 24 hours and when.
-_DEDUP_STATE = "ids array<string>, last_us array<long>"
+_DEDUP_STATE = "ids array<string>, last_us array<long>, newest_us long"
 # Rows travel through pandas with their two timestamps as epoch microseconds,
 # so no time zone conversion can touch them.
 _DEDUP_ROW = T.StructType(
@@ -193,48 +200,41 @@ def make_bucket_dedup(window_us: int = DEDUP_WINDOW_US, columns=tuple(f.name for
     def dedup_bucket(key, batches, state):
         import pandas as pd
 
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last_passed = {}
+        last_passed, newest = {}, 0
         if state.exists:
-            ids, lasts = state.get
+            ids, lasts, newest = state.get
             last_passed = dict(zip(ids, lasts))
         parts = [b for b in batches if len(b)]
-        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
-        ordered = rows.sort_values(["log_id", "_rcv_us"], kind="stable")
-        keep = []
-        for idx, log_id, rcv in zip(ordered.index, ordered["log_id"], ordered["_rcv_us"]):
-            rcv = int(rcv)
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True).sort_values(["log_id", "_rcv_us"], kind="stable")
+        ids = rows["log_id"]
+        known = ids.duplicated(keep=False) | ids.isin(last_passed)
+        passed = ~known
+        for idx, log_id, rcv in zip(rows.index[known], ids[known], rows["_rcv_us"][known]):
             last = last_passed.get(log_id)
-            if last is None or rcv - last > window_us:
-                keep.append(idx)
-                last_passed[log_id] = rcv
-        # Entries older than the watermark by more than the window can no longer
-        # block any row, because later rows never arrive before the watermark.
-        floor = state.getCurrentWatermarkMs() * 1000 - window_us
-        live = {k: v for k, v in last_passed.items() if v >= floor}
-        if live:
-            state.update((list(live.keys()), list(live.values())))
-            state.setTimeoutTimestamp(max(live.values()) // 1000 + window_us // 1000)
-        elif state.exists:
-            state.remove()
-        if keep:
-            yield rows.loc[keep, cols]
+            passed[idx] = last is None or abs(rcv - last) > window_us
+            if passed[idx]:
+                last_passed[log_id] = max(rcv, last or rcv)
+        last_passed.update(zip(ids[~known], rows["_rcv_us"][~known]))
+        newest = max(int(rows["_rcv_us"].max()), newest)
+        live = {k: int(v) for k, v in last_passed.items() if v >= newest - window_us}
+        state.update((list(live.keys()), list(live.values()), newest))
+        yield rows.loc[passed, cols]
 
     return dedup_bucket
 
 
-def dedup_stream(rows: DataFrame, buckets: int = 1024, watermark_delay: str = "1 hour") -> DataFrame:
+def dedup_stream(rows: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Pass each log_id once per 24 hours of arrival time.
 
     The stateful step is keyed by a hash bucket of log_id rather than by the
     id itself, so each Python call handles a batch of ids; the bucket's state
-    holds only ids passed within the last 24 hours of arrival time (older ones
-    are pruned against the arrival-time watermark, and a bucket with no recent
-    ids times out entirely).
+    holds only ids passed in the 24 hours before the newest arrival it has seen.
+    There is no watermark, so no row is ever dropped for being late: a row from
+    a file that is days behind passes unless its id is still in the state.
     """
-    prepared = rows.withWatermark("received_at", watermark_delay).select(
+    prepared = rows.select(
         F.pmod(F.xxhash64("log_id"), F.lit(buckets)).alias("_bucket"),
         "log_id",
         "ip_address",
@@ -246,14 +246,13 @@ def dedup_stream(rows: DataFrame, buckets: int = 1024, watermark_delay: str = "1
         "country",
         "bytes_sent",
         F.unix_micros("received_at").alias("_rcv_us"),
-        "received_at",
     )
     passed = prepared.groupBy("_bucket").applyInPandasWithState(
         make_bucket_dedup(),
         outputStructType=_DEDUP_ROW,
         stateStructType=_DEDUP_STATE,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     return passed.select(
         "log_id",
@@ -269,28 +268,8 @@ def dedup_stream(rows: DataFrame, buckets: int = 1024, watermark_delay: str = "1
     )
 
 
-IDS_PER_BUCKET_PER_DAY = 5_000
-
-
-def dedup_buckets(spark: SparkSession, root: str, rows_per_day: float) -> int:
-    """Number of id buckets for a de-duplication stream, fixed for its checkpoint's lifetime.
-
-    Chosen on the first run so a bucket's state holds about
-    ``IDS_PER_BUCKET_PER_DAY`` ids (at most one day of ids is kept), then stored
-    beside the checkpoint and reused: state is keyed by bucket, so the number
-    must never change for an existing checkpoint.
-    """
-    from logbeam.sources.files import path_exists
-
-    path = f"{root}/_dedup_buckets"
-    if path_exists(spark, path):
-        return int(spark.read.json(path).first()["buckets"])
-    buckets = int(min(1 << 20, max(64, rows_per_day // IDS_PER_BUCKET_PER_DAY)))
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(path)
-    return buckets
-
-
-def start_dedup(rows: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, buckets: int = 1024):
+def start_dedup(rows: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
+                buckets: int = DEDUP_BUCKETS):
     writer = (
         dedup_stream(rows, buckets=buckets)
         .writeStream.format("parquet")
@@ -303,15 +282,6 @@ def start_dedup(rows: DataFrame, out_path: str, checkpoint: str, available_now:
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    from logbeam.sources.tables import read_request_log
-
-    root = job_root(spark, "stream_dedup", data_dir)
-    raw = read_request_log(spark, data_dir)
-    span = raw.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo, hi, total = span.first()
-    days = max(1.0, (hi - lo).total_seconds() / 86400) if lo and hi else 1.0
-    buckets = dedup_buckets(spark, root, total / days)
-    _run_to_end(
-        start_dedup(request_log_stream(spark, data_dir), f"{root}/passed", f"{root}/_checkpoint", buckets=buckets)
-    )
+    root = incremental_root(spark, "stream_dedup", data_dir, "request_log")
+    _run_to_end(start_dedup(request_log_stream(spark, data_dir), f"{root}/passed", f"{root}/_checkpoint"))
     return spark.read.schema(REQUEST_LOG_SCHEMA).parquet(f"{root}/passed")

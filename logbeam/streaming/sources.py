@@ -8,6 +8,9 @@ from logbeam.schema import REQUEST_LOG_SCHEMA
 from logbeam.sources.files import is_directory
 from logbeam.sources.tables import table_path
 
+#: Files of a micro-batch, so that a large backlog is read in bounded steps.
+FILES_PER_BATCH = 64
+
 
 def read_log_stream(
     spark: SparkSession,
@@ -23,7 +26,7 @@ def read_log_stream(
     return reader.option("latestFirst", "false").load(folder)
 
 
-def request_log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def request_log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """``request_log`` of a data folder as a stream (a stored table may be one file or a folder)."""
     path = table_path(data_dir, "request_log")
     if is_directory(spark, path):

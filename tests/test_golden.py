@@ -1,4 +1,4 @@
-"""The five-row fixture with results derived by hand, for both profiles."""
+"""The six-row fixture with results derived by hand, for both profiles."""
 
 import datetime as dt
 
@@ -6,22 +6,22 @@ import pytest
 
 from logbeam.operators import anomalies, reports
 from logbeam.operators.clean import clean_basic, clean_extended
-from tests.rows import five_basic, five_extended, sort_rows
+from tests.rows import six_basic, six_extended, sort_rows
 
 
 @pytest.fixture(scope="module")
 def basic(spark):
-    return clean_basic(five_basic(spark))
+    return clean_basic(six_basic(spark))
 
 
 @pytest.fixture(scope="module")
 def silver(spark):
-    return clean_extended(five_extended(spark), as_of="2025-01-01 00:00:00")
+    return clean_extended(six_extended(spark), as_of="2025-01-01 00:00:00")
 
 
 def test_time_features(basic, silver):
-    assert {(r.hour_of_day, r.day_of_week) for r in basic.collect()} == {(10, 1)}
-    assert {(r.hour_of_day, r.day_of_week, r.date) for r in silver.collect()} == {(10, 1, dt.date(2024, 12, 1))}
+    assert {(r.hour_of_day, r.day_of_week) for r in basic.collect()} == {(21, 3)}
+    assert {(r.hour_of_day, r.day_of_week, r.date) for r in silver.collect()} == {(21, 3, dt.date(2025, 3, 4))}
 
 
 def test_one_bot(basic):
@@ -29,68 +29,60 @@ def test_one_bot(basic):
 
 
 def test_traffic_by_hour(basic):
-    assert [tuple(r) for r in reports.traffic_by_hour(basic).collect()] == [(10, 5, 1160.0, 1)]
+    assert [tuple(r) for r in reports.traffic_by_hour(basic).collect()] == [(21, 6, 500.0, 1)]
 
 
-def test_endpoint_stats(basic):
-    rows = {r.endpoint: (r.total_requests, r.success_rate) for r in reports.endpoint_stats(basic).collect()}
-    assert rows == {
-        "/home": (1, 100.0),
-        "/api/products": (1, 100.0),
-        "/checkout": (1, 100.0),
-        "/api/users": (1, 0.0),
-        "/admin": (1, 0.0),
-    }
-    assert sum(v[0] for v in rows.values()) == 5
+def test_endpoint_stats_busiest_first(basic):
+    rows = [(r.endpoint, r.total_requests, r.success_rate) for r in reports.endpoint_stats(basic).collect()]
+    assert [n for _, n, _ in rows] == [2, 2, 1, 1]
+    assert {(e, s) for e, _, s in rows} == {("/catalogue", 50.0), ("/api/stock", 50.0), ("/admin/users", 0.0), ("/basket", 100.0)}
 
 
 def test_heavy_ips(basic):
     assert reports.heavy_ips(basic).count() == 0
     assert [tuple(r) for r in reports.heavy_ips(basic, threshold=0).collect()] == [
-        ("192.168.1.1", 2, 1),
-        ("192.168.1.2", 2, 0),
-        ("192.168.1.3", 1, 0),
+        ("10.1.0.7", 3, 0),
+        ("10.1.0.8", 2, 0),
+        ("10.1.0.9", 1, 1),
     ]
 
 
 def test_performance_by_type(basic):
-    rows = sort_rows(reports.performance_by_type(basic), "endpoint_type")
-    assert rows[0] == ("API", 2, 175.0, 0.0)
-    assert rows[1][:2] == ("WEB", 3)
-    assert rows[1][2] == pytest.approx(1816.6666667)
-    assert rows[1][3] == pytest.approx(33.3333333)
+    assert sort_rows(reports.performance_by_type(basic), "endpoint_type") == [("API", 2, 1240.0, 50.0), ("WEB", 4, 130.0, 0.0)]
 
 
 def test_global_baseline_and_ratio_anomalies(basic):
-    assert tuple(anomalies.global_baseline(basic).first()) == (1160.0, 0.2)
-    assert [tuple(r) for r in anomalies.anomalies_ratio(basic).collect()] == [("/admin", 1, 5000.0, 100.0)]
+    assert tuple(anomalies.global_baseline(basic).first()) == (500.0, pytest.approx(1 / 6))
+    assert [tuple(r) for r in anomalies.anomalies_ratio(basic).collect()] == [("/api/stock", 2, 1240.0, 50.0)]
 
 
 def test_extended_reports(silver):
     assert dict((r[0], r[1]) for r in reports.status_distribution(silver).collect()) == {
         "SUCCESS": 3,
+        "REDIRECT": 1,
         "CLIENT_ERROR": 1,
         "SERVER_ERROR": 1,
     }
     k = reports.kpis(silver).first()
-    assert (k.total_requests, k.avg_response_time, k.overall_success_rate, k.bot_traffic_pct) == (5, 1160.0, 60.0, 20.0)
+    assert (k.total_requests, k.avg_response_time, k.overall_success_rate) == (6, 500.0, 50.0)
+    assert k.bot_traffic_pct == pytest.approx(100 / 6)
     assert reports.top_ips(silver).count() == 0
-    assert [tuple(r) for r in reports.daily_trends(silver).collect()] == [(dt.date(2024, 12, 1), 5, 1160.0, 60.0)]
+    assert [tuple(r) for r in reports.daily_trends(silver).collect()] == [(dt.date(2025, 3, 4), 6, 500.0, 50.0)]
 
 
 def test_latency_baseline_and_sigma_anomalies(silver):
     b = anomalies.latency_baseline(anomalies.endpoint_latency(silver)).first()
-    assert b.global_avg_response == pytest.approx(1160.0)
-    assert b.global_std_response == pytest.approx(2148.08, abs=0.01)
+    assert b.global_avg_response == 417.5
+    assert b.global_std_response == pytest.approx(559.78, abs=0.01)
     rows = [tuple(r) for r in anomalies.anomalies_sigma(silver).collect()]
-    assert rows == [("/admin", "ADMIN", 1, 5000.0, 5000.0, 100.0, "HIGH_ERROR")]
+    assert rows == [("/api/stock", "API", 2, 1240.0, 2284.0, 50.0, "HIGH_ERROR")]
 
 
 def test_sql_over_the_cleaned_view(silver):
     from logbeam.plans.sql_views import sql_over_logs
 
     got = sql_over_logs(silver, "SELECT endpoint_type, count(*) AS n FROM web_logs GROUP BY endpoint_type").collect()
-    assert {r.endpoint_type: r.n for r in got} == {"WEB": 2, "API": 2, "ADMIN": 1}
+    assert {r.endpoint_type: r.n for r in got} == {"WEB": 3, "API": 2, "ADMIN": 1}
 
 
 def test_gold_tables_from_one_pass_equal_the_reports(spark, sf001):

@@ -127,10 +127,17 @@ def test_endpoint_alerts_match_batch(spark, landing, tmp_path):
     assert got == want, diff(got, want)
 
 
-def test_dedup_bucket_count_is_kept_with_the_checkpoint(spark, tmp_path):
-    root = str(tmp_path / "dedup")
-    first = S.dedup_buckets(spark, root, rows_per_day=10_000_000)
-    assert first == 10_000_000 // S.IDS_PER_BUCKET_PER_DAY
-    # A later run on a larger input must keep the bucket count of the existing state.
-    assert S.dedup_buckets(spark, root, rows_per_day=1e12) == first
-    assert S.dedup_buckets(spark, str(tmp_path / "small"), rows_per_day=10) == 64
+def test_dedup_passes_a_file_that_is_three_days_behind(spark, landing, tmp_path):
+    out, ckpt, live = str(tmp_path / "passed"), str(tmp_path / "ckpt"), tmp_path / "live"
+    live.mkdir()
+    days = sorted(os.listdir(landing["full"]))[:8]
+    order = [*days[:2], *days[3:], days[2]]
+    for i, name in enumerate(order):
+        pq.write_table(pq.read_table(os.path.join(landing["full"], name)), live / name)
+        os.utime(live / name, (1_700_000_000 + i, 1_700_000_000 + i))
+    for _ in range(2):
+        _run(S.start_dedup(read_log_stream(spark, str(live), max_files_per_trigger=1), out, ckpt))
+    passed = spark.read.schema(REQUEST_LOG_SCHEMA).parquet(out)
+    ids = {r[0] for n in days for r in zip(pq.read_table(live / n)["log_id"].to_pylist())}
+    assert {r[0] for r in passed.select("log_id").collect()} == ids
+    assert passed.count() == passed.distinct().count()
