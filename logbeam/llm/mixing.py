@@ -140,16 +140,16 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     Needs ``doc_id`` to be unique.
     """
     plan = mix_plan(documents, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("_doc"), "size", "rounds", "extra_from", "extra_to", "around_end")
+        F.col("doc_id").alias("_doc"), F.struct("size", "rounds", "extra_from", "extra_to", "around_end").alias("_plan"))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     part = lambda first, last: F.array_join(F.slice(words, first + 1, F.greatest(last - first, F.lit(0))), "")
     span = lambda first, last: (
-        F.when(last <= first, F.lit(None)).when((first == 0) & (last == F.col("size")), F.col("text"))
+        F.when(last <= first, F.lit(None)).when((first == 0) & (last == F.col("_plan.size")), F.col("text"))
         .otherwise(part(first, last)))
-    start, end = F.col("extra_from").cast("int"), F.col("extra_to").cast("int")
+    start, end = F.col("_plan.extra_from").cast("int"), F.col("_plan.extra_to").cast("int")
     extras = F.when(F.col("around_end"), F.array(span(F.lit(0), end), span(start, F.col("size").cast("int")))
                     ).otherwise(F.array(span(start, end)))
-    texts = F.concat(F.array_repeat("text", F.col("rounds").cast("int")), extras)
+    texts = F.concat(F.array_repeat("text", F.col("_plan.rounds").cast("int")), extras)
     taken = documents.join(plan, F.col("doc_id") == F.col("_doc"))
     taken = taken.withColumn("_taken", F.explode(texts)).filter("_taken is not null").withColumn("text", F.col("_taken"))
     if "n_chars" in documents.columns:

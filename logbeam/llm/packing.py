@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 #: Sequences a task keeps open; more waste less space and cost no time worth naming.
 OPEN_SEQUENCES = 4096
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 450_000
 PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _PACKED_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -84,6 +84,7 @@ class WordIds:
         if self.ids("A,\nb. C") != self.ids("a") + self.ids(",") + self.ids("b") + self.ids(".") + self.ids("c"):
             raise ValueError("the tokenizer keeps case or white space, or joins words with punctuation")
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}  # frequent words come back from here
         self.stems: dict[str, bytes] = {}
         self.marks = {mark: np.array(self.ids(mark), "<u4").tobytes() for mark in (".", ",")} | {"": b""}
 
@@ -113,9 +114,11 @@ class WordIds:
         for first in range(0, len(texts), 256):
             split = [(t or "").encode("utf-8").split() for t in texts[first : first + 256]]
             if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
+                self.before, self.known = self.known, {}
                 self.stems.clear()
-            if new := list(set().union(*split).difference(self.known)):
+            new = set().union(*split).difference(self.known)
+            self.known.update({word: self.before[word] for word in new.intersection(self.before)})
+            if new := list(new.difference(self.before)):
                 self.learn(new)
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))

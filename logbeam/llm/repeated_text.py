@@ -237,7 +237,9 @@ def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
 
     Adds ``kept`` (binary; a cut may part a character), ``n_bytes``,
     ``n_removed`` and ``n_spans``, the number of gaps.  A null text is empty.
-    Windows are judged on the texts as given and never cross documents; rows that share a ``doc_id`` are one document in that regard.
+    Columns of those names in ``documents`` give way.  Windows are judged on the
+    texts as given and never cross documents; rows that share a ``doc_id`` don't
+    count as repeats of each other.
     """
     spans = stored_table(documents.sparkSession, "repeated-spans", repeated_spans(documents, depth)).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("start", "end")).alias("_spans"))
@@ -259,5 +261,6 @@ def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
             rows.append((kept, len(data), len(data) - len(kept), len(start)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return joined.select(*[documents[c] for c in documents.columns],
-                         cut("text", "_spans.start", "_spans.end").alias("_cut")).select("*", "_cut.*").drop("_cut")
+    added = ("kept", "n_bytes", "n_removed", "n_spans")
+    return joined.select(*[documents[c] for c in documents.columns if c not in added],
+                         cut(documents["text"], joined["_spans.start"], joined["_spans.end"]).alias("_cut")).select("*", "_cut.*").drop("_cut")
