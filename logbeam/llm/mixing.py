@@ -147,7 +147,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
         F.when(last <= first, F.lit(None)).when((first == 0) & (last == F.col("_plan.size")), F.col("text"))
         .otherwise(part(first, last)))
     start, end = F.col("_plan.extra_from").cast("int"), F.col("_plan.extra_to").cast("int")
-    extras = F.when(F.col("around_end"), F.array(span(F.lit(0), end), span(start, F.col("size").cast("int")))
+    extras = F.when(F.col("_plan.around_end"), F.array(span(F.lit(0), end), span(start, F.col("_plan.size").cast("int")))
                     ).otherwise(F.array(span(start, end)))
     texts = F.concat(F.array_repeat("text", F.col("_plan.rounds").cast("int")), extras)
     taken = documents.join(plan, F.col("doc_id") == F.col("_doc"))
