@@ -49,24 +49,27 @@ class Templates:
         """The best run of lines for each licence: name, Dice, first line from 1 and number of lines."""
         if not text or not (candidates := self.candidates(normalised(text))):
             return []
-        lines = [normalised(line) for line in text.split("\n")]
+        lines = [(at, words) for at, line in enumerate(text.split("\n"), 1) if (words := normalised(line))]
         best: dict[str, tuple[str, float, int, int]] = {}
         for name, grams in candidates:
             size = grams.total()
-            for first in range(len(lines)):
-                if not any(gram in grams for gram in zip(lines[first], lines[first][1:])):
+            for first, (top, words) in enumerate(lines):
+                if not any(gram in grams for gram in bigrams(words)):
                     continue
-                run: list[str] = []
+                n, shared, seen = 0, 0, Counter()
                 for last in range(first, len(lines)):
-                    run = run + lines[last]
-                    n = len(run) - 1
+                    at, more = lines[last]
+                    words = more if last == first else [words[-1], *more]
+                    n += len(words) - 1
                     if 2 * size < self.least * (n + size):
                         break  # this run and all longer ones are too long
-                    if 2 * n < self.least * (n + size):
-                        continue  # too short
-                    dice = 2 * (Counter(bigrams(run)) & grams).total() / (n + size)
+                    for gram in bigrams(words):
+                        if seen[gram] < grams[gram]:
+                            seen[gram] += 1
+                            shared += 1
+                    dice = 2 * shared / (n + size)
                     if dice >= self.least and dice > best.get(name, ("", 0.0))[1]:
-                        best[name] = (name, dice, first + 1, last - first + 1)
+                        best[name] = (name, dice, top, at - top + 1)
         return sorted(best.values(), key=lambda found: (-found[1], found[0]))
 
 
