@@ -114,12 +114,17 @@ def check_schema(df: DataFrame, layout=EXTENDED_LAYOUT, spark: SparkSession | No
 
 
 def observed_categories(silver: DataFrame) -> DataFrame:
-    """Distinct values (as text) of the derived labels, with their row counts."""
-    labels = silver.selectExpr(
+    """Distinct values (as text) of the derived labels, with their row counts.
+
+    Rows are counted per combination of labels first, so only those few are unpivoted.
+    """
+    combined = silver.groupBy("endpoint_type", "status_category", "performance_class", "is_bot").agg(n().alias("_n"))
+    labels = combined.selectExpr(
+        "_n",
         "stack(4, 'endpoint_type', endpoint_type, 'status_category', status_category, "
-        "'performance_class', performance_class, 'is_bot', CAST(is_bot AS STRING)) AS (column_name, value)"
+        "'performance_class', performance_class, 'is_bot', CAST(is_bot AS STRING)) AS (column_name, value)",
     )
-    return labels.groupBy("column_name", "value").agg(n().alias("row_count"))
+    return labels.groupBy("column_name", "value").agg(F.sum("_n").alias("row_count"))
 
 
 def dataset_profile(raw: DataFrame, time_col: str = "timestamp") -> DataFrame:

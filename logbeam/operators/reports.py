@@ -8,7 +8,10 @@ and any top-k taken from them, are repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -273,36 +276,36 @@ def performance_class_mix(silver: DataFrame) -> DataFrame:
     )
 
 
-def endpoint_rank_within_type(performance: DataFrame) -> DataFrame:
+def endpoint_rank_within_type(performance: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rank endpoints by traffic within their type, with share and cumulative share.
 
-    A window over all endpoints of a type would send every endpoint of the
-    type to one task.  Instead the ranks come from a histogram of traffic
-    levels per type (one row per distinct request count, far fewer than
-    endpoints): the rank is one plus the endpoints at higher levels, and the
-    cumulative share is the traffic at higher levels plus this endpoint's
-    position among the endpoints of its own level.  Only endpoints with
-    exactly equal traffic share a window partition.
+    Endpoints are dealt by range in the order of the ranking, so each part holds
+    a bounded run of it even where very many have equal traffic.  ``store`` must
+    write that table and read it back, as ranges may differ when computed again.
+    What lies above comes from the endpoints' numbers per part and request count.
     """
-    p = performance.select("endpoint_type", "endpoint", "total_requests")
-    levels = p.groupBy("endpoint_type", "total_requests").agg(
-        F.count(F.lit(1)).alias("_level_endpoints"), F.sum("total_requests").alias("_level_traffic")
-    )
-    higher = Window.partitionBy("endpoint_type").orderBy(F.desc("total_requests")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    levels = levels.select(
-        "endpoint_type",
-        "total_requests",
-        F.coalesce(F.sum("_level_endpoints").over(higher), F.lit(0)).alias("_endpoints_above"),
-        F.coalesce(F.sum("_level_traffic").over(higher), F.lit(0)).alias("_traffic_above"),
-        F.sum("_level_traffic").over(Window.partitionBy("endpoint_type")).alias("_type_traffic"),
+    ordered = store(
+        performance.select("endpoint_type", "endpoint", "total_requests")
+        .repartitionByRange("endpoint_type", F.desc("total_requests"), "endpoint")
+        .withColumn("_part", F.spark_partition_id())
     )
-    within_level = Window.partitionBy("endpoint_type", "total_requests").orderBy(F.asc_nulls_first("endpoint"))
-    ranked = p.join(levels, ["endpoint_type", "total_requests"]).withColumn(
-        "_position", F.row_number().over(within_level)
+    step = ["endpoint_type", "_part", "total_requests"]
+    per_type = Window.partitionBy("endpoint_type")
+    more_traffic = per_type.orderBy(F.desc("total_requests")).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = per_type.orderBy(F.desc("total_requests"), "_part").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (
+        ordered.groupBy(*step)
+        .agg(F.count(F.lit(1)).alias("_endpoints"), F.sum("total_requests").alias("_traffic"))
+        .select(
+            *step,
+            F.coalesce(F.sum("_endpoints").over(more_traffic), F.lit(0)).alias("_endpoints_above"),
+            F.coalesce(F.sum("_traffic").over(earlier), F.lit(0)).alias("_traffic_before"),
+            F.sum("_traffic").over(per_type).alias("_type_traffic"),
+        )
     )
-    cumulative = F.col("_traffic_above") + F.col("total_requests") * F.col("_position")
+    position = F.row_number().over(Window.partitionBy(*step).orderBy("endpoint"))
+    ranked = ordered.join(steps, step).withColumn("_position", position)
+    cumulative = F.col("_traffic_before") + F.col("total_requests") * F.col("_position")
     return ranked.select(
         "endpoint_type",
         "endpoint",
@@ -389,15 +392,60 @@ def traffic_by_country_hour(silver: DataFrame, profile: Profile = EXTENDED) -> D
 def new_clients_daily(silver: DataFrame) -> DataFrame:
     """Per day: client addresses seen for the first time, and all clients active that day.
 
-    First-seen dates come from one aggregate per address; a busy address
-    contributes one partial row per map task, never its whole traffic to one task.
+    Both come from the distinct (address, date) pairs, so the log is read once
+    and a busy address has one row per day.
     """
-    first_seen = silver.groupBy("ip_address").agg(F.min("date").alias("date"))
-    new_per_day = first_seen.groupBy("date").agg(n().alias("new_clients"))
-    active = silver.groupBy("date").agg(F.count_distinct("ip_address").alias("active_clients"))
-    return active.join(new_per_day, "date", "left").select(
-        "date",
-        F.coalesce("new_clients", F.lit(0).cast("bigint")).alias("new_clients"),
-        "active_clients",
-        ratio_pct(F.coalesce("new_clients", F.lit(0).cast("bigint")), F.col("active_clients")).alias("new_client_pct"),
+    first_date = F.min("date").over(Window.partitionBy("ip_address"))
+    days = silver.select("ip_address", "date").distinct().withColumn("_first", first_date)
+    return (
+        days.groupBy("date")
+        .agg(cnt(F.col("date") == F.col("_first")).alias("new_clients"), n().alias("active_clients"))
+        .withColumn("new_client_pct", ratio_pct(F.col("new_clients"), F.col("active_clients")))
+    )
+
+
+def slow_client_regions(silver: DataFrame) -> DataFrame:
+    """Exact latency percentiles per supplied country and endpoint type, beside those of the whole type.
+
+    Tells a slow region from a slow endpoint type.  Percentiles are taken from
+    the number of requests per latency, which is summed up before the shuffle.
+    """
+    seen = silver.filter(F.col("response_time_ms").isNotNull()).groupBy(
+        "country", "endpoint_type", "response_time_ms").agg(n().alias("_n"))
+
+    def percentiles(prefix: str) -> list[Column]:
+        return [F.percentile("response_time_ms", q / 100, F.col("_n")).alias(f"{prefix}p{q}_response_time")
+                for q in (50, 95, 99)]
+
+    regions = seen.groupBy("country", "endpoint_type").agg(F.sum("_n").alias("timed_requests"), *percentiles(""))
+    types = seen.groupBy("endpoint_type").agg(*percentiles("type_"))
+    columns = [*regions.columns, *types.columns[1:]]
+    return regions.join(types, "endpoint_type").select(*columns)
+
+
+def release_comparison(
+    silver: DataFrame,
+    release: dt.datetime = dt.datetime(2026, 11, 16, tzinfo=dt.timezone.utc),
+    period: dt.timedelta = dt.timedelta(days=7),
+    profile: Profile = EXTENDED,
+) -> DataFrame:
+    """Traffic, p95 latency and server errors of each endpoint in the ``period`` before and after a release.
+
+    Endpoints with requests in only one of the two stay, so that new and
+    vanished ones show.
+    """
+    t, after = F.col("timestamp"), F.col("timestamp") >= F.lit(release)
+    failed = F.col("status_category") == profile.server_error
+    near = silver.filter((t >= F.lit(release - period)) & (t < F.lit(release + period)))
+    p95 = lambda when: F.percentile(F.when(when, F.col("response_time_ms")), 0.95)
+    compared = near.groupBy("endpoint").agg(
+        cnt(~after).alias("requests_before"),
+        cnt(after).alias("requests_after"),
+        p95(~after).alias("p95_before"),
+        p95(after).alias("p95_after"),
+        ratio_pct(cnt(~after & failed), cnt(~after)).alias("error_rate_before"),
+        ratio_pct(cnt(after & failed), cnt(after)).alias("error_rate_after"),
     )
+    ratio = F.when(F.col("p95_before") > 0, F.col("p95_after") / F.col("p95_before"))
+    return compared.select("endpoint", "requests_before", "requests_after", "p95_before", "p95_after",
+                           ratio.alias("p95_ratio"), "error_rate_before", "error_rate_after")

@@ -2,21 +2,14 @@
 
 A window over all requests of a client would put every request of a busy
 client (a shared gateway can send a third of all traffic) into one task.
-Instead the work is done in two levels:
+But two requests in the same stretch of time no longer than the gap are always
+in one session.  So rows are first summed up per (client, stretch, endpoint),
+partly before the shuffle.  Then the stretches, at most one per gap of elapsed
+time however busy the client is, are chained per client in time order: one
+opens a new session when it starts more than the gap after the last one ends.
 
-1. Rows are windowed per (client, time bucket).  Within a bucket, a
-   *fragment* starts at the bucket's first request and at every request more
-   than the gap after the previous one.  Rows are then reduced to one row per
-   (fragment, endpoint) with counts and first/last times.
-2. Fragments, far fewer than rows, are chained per client in time order: a
-   fragment opens a new session when it starts more than the gap after the
-   previous fragment ends; otherwise it continues the current session.  A
-   client has at most one fragment per active bucket plus one per session,
-   so this window stays small even for the busiest client.
-
-The row-level table of step 1 is the only one read twice (fragments and the
-final count of distinct endpoints); pass ``store`` to write it once and read
-it back.
+The summed table is read twice (for the chain and for the final count of
+distinct endpoints); pass ``store`` to write it once and read it back.
 """
 
 from __future__ import annotations
@@ -27,54 +20,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logbeam.functions.timefeatures import MICROS_PER_HOUR
-
 _BEFORE = Window.unboundedPreceding
 
 
-def session_fragments(
-    silver: DataFrame,
-    gap_seconds: int = 30 * 60,
-    bucket_micros: int = MICROS_PER_HOUR,
-    client: str = "ip_address",
-    time_col: str = "timestamp",
+def session_stretches(
+    silver: DataFrame, gap_seconds: int = 30 * 60, client: str = "ip_address", time_col: str = "timestamp"
 ) -> DataFrame:
-    """One row per (client, bucket, fragment start, endpoint): requests and first/last time (micros)."""
-    gap_us = F.lit(gap_seconds * 1_000_000)
-    rows = silver.select(
-        F.col(client).alias("_client"),
-        F.unix_micros(time_col).alias("_t"),
-        F.col("endpoint"),
-    ).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_micros)))
-    in_bucket = Window.partitionBy("_client", "_b").orderBy("_t")
-    prev = F.lag("_t").over(in_bucket)
-    starts = rows.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > gap_us), F.col("_t")))
-    framed = starts.withColumn("_frag", F.max("_start").over(in_bucket.rowsBetween(_BEFORE, Window.currentRow)))
-    return framed.groupBy("_client", "_b", "_frag", "endpoint").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last")
+    """One row per (client, stretch of the gap's length, endpoint): requests and first/last time (micros)."""
+    t = F.unix_micros(time_col)
+    return (
+        silver.select(F.col(client).alias("_client"), t.alias("_t"), "endpoint")
+        .withColumn("_b", F.expr(f"(_t - pmod(_t, {gap_seconds * 1_000_000}L)) div {gap_seconds * 1_000_000}L"))
+        .groupBy("_client", "_b", "endpoint")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     )
 
 
-def sessions_from_fragments(fragments: DataFrame, gap_seconds: int = 30 * 60, client: str = "ip_address") -> DataFrame:
-    """Chain fragments into sessions and summarise each session."""
-    gap_us = F.lit(gap_seconds * 1_000_000)
-    per_frag = fragments.groupBy("_client", "_b", "_frag").agg(F.max("_last").alias("_frag_last"))
-    by_client = Window.partitionBy("_client").orderBy("_frag")
-    prev_last = F.lag("_frag_last").over(by_client)
-    opened = per_frag.withColumn(
-        "_opens", F.when(prev_last.isNull() | (F.col("_frag") - prev_last > gap_us), F.col("_frag"))
+def sessions_from_stretches(stretches: DataFrame, gap_seconds: int = 30 * 60, client: str = "ip_address") -> DataFrame:
+    """Chain stretches into sessions and summarise each session."""
+    whole = stretches.groupBy("_client", "_b").agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"))
+    by_client = Window.partitionBy("_client").orderBy("_b")
+    silence = F.col("_start") - F.lag("_end").over(by_client)
+    opened = whole.withColumn(
+        "_opens", F.when(silence.isNull() | (silence > F.lit(gap_seconds * 1_000_000)), F.col("_start"))
     )
     mapping = opened.withColumn(
         "_session", F.max("_opens").over(by_client.rowsBetween(_BEFORE, Window.currentRow))
-    ).select(F.col("_client").alias("_m_client"), F.col("_b").alias("_m_b"), F.col("_frag").alias("_m_frag"), "_session")
+    ).select(F.col("_client").alias("_m_client"), F.col("_b").alias("_m_b"), "_session")
     # Null-safe on the client, so rows without an address form their own sessions.
-    on = (
-        F.col("_client").eqNullSafe(F.col("_m_client"))
-        & (F.col("_b") == F.col("_m_b"))
-        & (F.col("_frag") == F.col("_m_frag"))
-    )
+    on = F.col("_client").eqNullSafe(F.col("_m_client")) & (F.col("_b") == F.col("_m_b"))
     sessions = (
-        fragments.join(mapping, on)
+        stretches.join(mapping, on)
         .groupBy("_client", "_session")
         .agg(
             F.min("_first").alias("_first"),
@@ -96,7 +72,6 @@ def sessions_from_fragments(fragments: DataFrame, gap_seconds: int = 30 * 60, cl
 def client_sessions(
     silver: DataFrame,
     gap_seconds: int = 30 * 60,
-    bucket_micros: int = MICROS_PER_HOUR,
     client: str = "ip_address",
     time_col: str = "timestamp",
     store: Callable[[DataFrame], DataFrame] | None = None,
@@ -106,7 +81,7 @@ def client_sessions(
     A new session starts at a client's first request and at every request more
     than ``gap_seconds`` after the previous one; equal times stay together.
     """
-    fragments = session_fragments(silver, gap_seconds, bucket_micros, client, time_col)
+    stretches = session_stretches(silver, gap_seconds, client, time_col)
     if store is not None:
-        fragments = store(fragments)
-    return sessions_from_fragments(fragments, gap_seconds, client)
+        stretches = store(stretches)
+    return sessions_from_stretches(stretches, gap_seconds, client)

@@ -23,7 +23,7 @@ from logbeam.sources import layers
 from logbeam.sources.files import write_complete
 from logbeam.sources.inputs import input_files, is_current, record
 from logbeam.sources.tables import read_request_log, read_request_log_text, table_path
-from logbeam.sources.workspace import job_root
+from logbeam.sources.workspace import job_root, stored_table
 
 BASIC_OUTPUTS = ("traffic_by_hour", "endpoint_stats", "top_ips", "performance_by_type", "anomalies", "processed_data")
 GOLD_OUTPUTS = ("traffic_by_hour", "endpoint_performance", "geo_analysis", "anomalies")
@@ -198,27 +198,16 @@ def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_json_ingest(spark: SparkSession, lines: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     """Store usable lines as a country-partitioned raw layer and the rest as a quarantine table.
 
-    Parsing is the costly step, so the typed lines are kept (memory, then
-    local disk) while both tables are written and released afterwards; a lost
-    executor's share is recomputed from the source.  When the input arrives in
-    fewer splits than the cluster has cores (a few large files), it is spread
-    over the cores before parsing.  Returns the typed rows (as parsed, so an
-    empty-string country stays empty).
+    Parsing is the costly step, so the typed lines are written once to a staging
+    table; both stored tables and the returned rows come from it.  It isn't
+    partitioned, so in the returned rows an empty country stays empty.
     """
-    from pyspark import StorageLevel
-
-    from logbeam.sources.json_landing import ingest_json_lines, quarantined_lines, typed_lines, usable_rows
-
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    typed = typed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        layers.write_layer(usable_rows(typed), f"{root}/raw", ("country",), fmt)
-        layers.write_layer(quarantined_lines(typed), f"{root}/quarantine", (), fmt)
-    finally:
-        typed.unpersist()
-    return ingest_json_lines(lines)
+    from logbeam.sources.json_landing import quarantined_lines, typed_lines, usable_rows
+
+    typed = stored_table(spark, "typed-lines", typed_lines(lines))
+    layers.write_layer(usable_rows(typed), f"{root}/raw", ("country",), fmt)
+    layers.write_layer(quarantined_lines(typed), f"{root}/quarantine", (), fmt)
+    return usable_rows(typed)
 
 
 def json_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,7 +233,9 @@ def suspicious_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def endpoint_rank_within_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.endpoint_rank_within_type(reports.endpoint_performance(silver_rows(spark, data_dir)))
+    return reports.endpoint_rank_within_type(
+        reports.endpoint_performance(silver_rows(spark, data_dir)), lambda df: stored_table(spark, "endpoint-ranks", df)
+    )
 
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,3 +269,11 @@ def new_clients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.error_burst_windows(silver_rows(spark, data_dir))
+
+
+def slow_client_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.slow_client_regions(silver_rows(spark, data_dir))
+
+
+def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.release_comparison(silver_rows(spark, data_dir))

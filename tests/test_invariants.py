@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logbeam.operators import anomalies, quality, reports, sessions
 from logbeam.plans.queries import basic_rows, silver_rows
+from logbeam.sources.workspace import stored_table
 from tests.compare import as_multiset
 
 
@@ -52,7 +53,8 @@ def test_rates_are_percentages(silver):
     lambda s: anomalies.anomalies_sigma(s),
     lambda s: sessions.client_sessions(s),
     lambda s: quality.dedup_logs(s.select(*s.columns[:10])),
-    lambda s: reports.endpoint_rank_within_type(reports.endpoint_performance(s)),
+    lambda s: reports.endpoint_rank_within_type(
+        reports.endpoint_performance(s), lambda df: stored_table(df.sparkSession, "endpoint-ranks", df)),
 ])
 def test_results_do_not_depend_on_partitioning(spark, silver, build):
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -4,9 +4,11 @@ import datetime as dt
 import random
 
 from logbeam.operators.ranking import slowest_requests
+from logbeam.operators.reports import endpoint_rank_within_type, release_comparison
 from logbeam.operators.sessions import client_sessions
 from logbeam.schema import REQUEST_LOG_SCHEMA
 from logbeam.operators.clean import clean_extended
+from logbeam.sources.workspace import stored_table
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 11, 1, tzinfo=UTC)
@@ -76,3 +78,42 @@ def test_slowest_requests_keep_ties(spark):
     assert got == [(1, 900), (2, 800), (2, 800)]
     got = sorted((r.latency_rank, r.response_time_ms) for r in slowest_requests(silver, k=4).collect())
     assert got == [(1, 900), (2, 800), (2, 800), (4, 700), (4, 700)]
+
+
+def test_sessions_are_summed_up_before_rows_meet(spark):
+    """A client with most of the rows sends one row per half hour and endpoint to the task that chains them."""
+    from logbeam.operators.sessions import session_stretches
+
+    rows = [("gateway", T0 + dt.timedelta(seconds=i % 3600), "/home") for i in range(5000)]
+    assert session_stretches(clean_extended(_request_log(spark, rows))).count() == 2
+
+
+def test_endpoints_with_equal_traffic_are_ranked_in_many_parts(spark):
+    stored = []
+
+    def store(table):
+        stored.append(stored_table(spark, "ranks", table))
+        return stored[-1]
+
+    performance = spark.range(20_000).selectExpr(
+        "'WEB' AS endpoint_type", "format_string('/p/%05d', id) AS endpoint", "IF(id < 10, 5L, 1L) AS total_requests")
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"  # a table this small would become one part
+    spark.conf.set(merge_small, "false")
+    try:
+        got = endpoint_rank_within_type(performance, store).orderBy("endpoint").collect()
+    finally:
+        spark.conf.unset(merge_small)
+    assert [r.type_rank for r in got] == [1] * 10 + [11] * 19_990
+    traffic = 50 + 19_990
+    done = [5 * (i + 1) if i < 10 else 50 + i - 9 for i in range(20_000)]
+    assert all(abs(r.cumulative_pct - 100 * d / traffic) < 1e-9 for r, d in zip(got, done))
+    assert stored[0].groupBy("_part").count().agg({"count": "max"}).first()[0] < 10_000
+
+
+def test_release_comparison_keeps_new_and_vanished_endpoints(spark):
+    release = T0 + dt.timedelta(days=15)
+    rows = [("a", release - dt.timedelta(days=7), "/old"), ("a", release, "/new"),
+            ("a", release + dt.timedelta(days=7), "/too-late")]
+    got = {r.endpoint: (r.requests_before, r.requests_after, r.p95_before, r.p95_after, r.p95_ratio, r.error_rate_after)
+           for r in release_comparison(clean_extended(_request_log(spark, rows))).collect()}
+    assert got == {"/old": (1, 0, 10.0, None, None, None), "/new": (0, 1, None, 10.0, None, 0.0)}
