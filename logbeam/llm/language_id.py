@@ -51,12 +51,15 @@ def learn_profiles(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS,
 
     Learns from about ``documents`` rows of each language, or all if it has
     fewer; rows without text or language are left out.  Only the profiles,
-    ``size`` numbers for each language, reach the driver.
+    ``size`` numbers for each language, and its number of rows reach the driver.
     """
     known = labelled.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = known.groupBy("lang").count().collect()
+    if not sizes:
+        return {}
+    size_of = F.create_map(*[F.lit(x) for row in sizes for x in row])[F.col("lang")]
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    chosen = known.join(sizes, "lang").filter(chance * F.col("_n") < documents).select("lang", "text")
+    chosen = known.filter(chance * size_of < documents).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
