@@ -34,14 +34,25 @@ def matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
     return out
 
 
+def membership(lists: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
+    """Which of ``values`` each list of small whole numbers holds, one row per list."""
+    lists = pa.concat_arrays(lists.chunks)
+    held = lists.flatten().to_numpy()
+    table = np.zeros((len(lists), max(held.max(initial=0), values.max(initial=0)) + 1), bool)
+    table[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), held] = True
+    return table[:, values]
+
+
 def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                 k: int, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each query its ``k`` largest inner products, equal ones by id, without its own row.
 
-    ``ids`` ascend.  Matrix products may round equal vectors differently, so all
+    ``ids`` ascend.  ``allowed`` may say which vectors each query compares.  Matrix products may round equal vectors differently, so all
     that come close to the k-th are computed again, each by itself.
     """
     scores = queries @ vectors.T
+    if allowed is not None:
+        scores[~allowed] = -np.inf
     own = np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, "right")
     for row, first, end in zip(scores, *own):
         row[first:end] = -np.inf
@@ -58,11 +69,12 @@ def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def best_of_tiles(queries: DataFrame, vectors: DataFrame, tile: list[str], k: int) -> DataFrame:
+def best_of_tiles(queries: DataFrame, vectors: DataFrame, tile: list[str], k: int, by_leaf: bool = False) -> DataFrame:
     """Search each tile.
 
     ``queries`` holds ``query_id``, ``query`` and the columns that name the tile,
-    ``vectors`` holds ``vec_id``, ``vector`` and those columns.
+    ``vectors`` holds ``vec_id``, ``vector`` and those columns.  With ``by_leaf``
+    a query compares only vectors whose ``leaf`` is in its list ``leaves``.
     """
 
     found = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "part": pa.int64()})
@@ -76,7 +88,11 @@ def best_of_tiles(queries: DataFrame, vectors: DataFrame, tile: list[str], k: in
         part, asking, ids = key[0].as_py(), left["query_id"].to_numpy(), right["vec_id"].to_numpy()
         order = np.argsort(ids, kind="stable")
         ids, v = ids[order], v[order]
-        parts = [best_of_tile(asking[at : at + 512], q[at : at + 512], ids, v, k) for at in range(0, len(q), 512)]
+        leaf = right["leaf"].to_numpy()[order] if by_leaf else None
+        parts = []
+        for at in range(0, len(q), 512):
+            allowed = membership(left["leaves"][at : at + 512], leaf) if by_leaf else None
+            parts.append(best_of_tile(asking[at : at + 512], q[at : at + 512], ids, v, k, allowed))
         query_id, vec_id, score = map(np.concatenate, zip(*parts))
         return pa.table([query_id, vec_id, score, np.full(len(score), part)], schema=found)
 

@@ -25,7 +25,7 @@ from logbeam.sources.workspace import stored_table
 SAMPLE_ROWS, CALIBRATION_QUERIES = 20_000, 200
 BRANCHES, LEAF_SAMPLE = 8, 300
 WANTED_RECALL = 0.96
-LEAF_PART_ROWS, QUERY_PART_ROWS = 50_000, 5000
+GROUP_ROWS, QUERY_PART_ROWS = 32_768, 4096
 
 
 def _rows(vectors) -> np.ndarray:
@@ -108,8 +108,23 @@ def calibrated_visits(tree: VectorTree, queries: np.ndarray, answers: list[np.nd
     return visits
 
 
+def leaf_groups(sizes: dict[int, int], rows: int) -> tuple[dict[int, tuple[int, int]], int]:
+    """Share leaves out to groups of about ``rows`` rows: each leaf's first group and how many it fills; all groups.
+
+    Neighbouring leaves share a group, so a query's leaves lie in few groups.
+    """
+    groups, total, room = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if total and size <= room:
+            groups[leaf], room = (total - 1, 1), room - size
+        else:
+            parts = max(1, math.ceil(size / rows))
+            groups[leaf], total, room = (total, parts), total + parts, rows - size
+    return groups, total
+
+
 def nearest_neighbours(spark: SparkSession, embeddings: DataFrame, is_query: Column, k: int = 20,
-                       recall: float = WANTED_RECALL) -> DataFrame:
+                       recall: float = WANTED_RECALL, group_rows: int = GROUP_ROWS) -> DataFrame:
     """About the ``k`` rows with the largest inner product for every row where ``is_query`` holds.
 
     ``embeddings`` has ``vec_id`` and ``embedding``.  Null or empty arrays, zero
@@ -145,20 +160,22 @@ def nearest_neighbours(spark: SparkSession, embeddings: DataFrame, is_query: Col
         own = shared.value
         return pd.Series([list(islice(own.visits(p), visits)) for p in own.fit_width(_rows(vectors)) @ own.centres.T])
 
-    # Large leaves are searched in parts, and many queries of a leaf in blocks.
+    # Small leaves are searched together, large ones in parts, and many queries in blocks.
     sizes = {r["leaf"]: r["n"] for r in indexed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = {leaf: math.ceil(size / LEAF_PART_ROWS) for leaf, size in sizes.items()}
-    blocks = max(1, math.ceil(asking * visits / max(len(sizes), 1) / QUERY_PART_ROWS))
-    parts_of = F.create_map(*[F.lit(x) for pair in (parts or {0: 1}).items() for x in pair])[F.col("leaf")]
-    upto = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    groups, total = leaf_groups(sizes or {0: 0}, group_rows)
+    of_leaf = lambda i: F.create_map(*[F.lit(x) for leaf, group in groups.items() for x in (leaf, group[i])])
+    first, parts = of_leaf(0), of_leaf(1)
+    blocks = max(1, math.ceil(asking / QUERY_PART_ROWS))
+    visited = F.transform(F.filter("leaves", lambda leaf: F.map_contains_key(first, leaf)),
+                          lambda leaf: F.sequence(first[leaf], first[leaf] + parts[leaf] - 1))
     queries = (
         indexed.filter("asks")
-        .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-                F.explode(leaves_to_visit("vector")).alias("leaf"))
-        .filter(parts_of.isNotNull())
-        .select("*", upto(parts_of).alias("piece"), F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"))
+        .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), leaves_to_visit("vector").alias("leaves"))
+        .select("*", F.explode(F.array_distinct(F.flatten(visited))).alias("group"),
+                F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"))
     )
+    part = F.pmod(F.xxhash64("vec_id"), parts[F.col("leaf")]).cast("int")
     candidates = indexed.select(
-        "vec_id", "vector", "leaf", F.pmod(F.xxhash64("vec_id"), parts_of).cast("int").alias("piece"),
-        upto(F.lit(blocks)).alias("block"))
-    return merge_lists(best_of_tiles(queries, candidates, ["leaf", "piece", "block"], k), 1, k)
+        "vec_id", "vector", "leaf", (first[F.col("leaf")] + part).alias("group"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    return merge_lists(best_of_tiles(queries, candidates, ["group", "block"], k, by_leaf=True), total, k)

@@ -63,9 +63,15 @@ def test_exact_search_over_many_tiles(spark):
 
 def test_tree_search_finds_nearly_all_neighbours(spark):
     table, matrix, ids = vectors(spark)
-    got = found(vector_tree.nearest_neighbours(spark, table, F.col("vec_id") % 5 == 0, 10))
     want = brute(matrix, ids, 5, 10)
     want = {q: w for q, w in want.items() if q != 705}  # the zero vector takes no part
-    assert got.keys() == want.keys()
-    assert np.mean([len({*got[q]} & {*want[q]}) / 10 for q in want]) >= 0.9
+    for group_rows in (40, 1000):  # leaves in parts, leaves together
+        got = found(vector_tree.nearest_neighbours(spark, table, F.col("vec_id") % 5 == 0, 10, group_rows=group_rows))
+        assert got.keys() == want.keys()
+        assert np.mean([len({*got[q]} & {*want[q]}) / 10 for q in want]) >= 0.9
     assert found(vector_tree.nearest_neighbours(spark, table.limit(0), F.lit(True))) == {}
+
+
+def test_small_leaves_share_groups_and_large_ones_fill_several():
+    assert vector_tree.leaf_groups({3: 10, 4: 85, 5: 6, 9: 250, 12: 1}, 100) == (
+        {3: (0, 1), 4: (0, 1), 5: (1, 1), 9: (2, 3), 12: (5, 1)}, 6)
