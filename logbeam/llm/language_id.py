@@ -21,6 +21,8 @@ PROFILE_SIZE = 400
 #: Documents of each language that its profile is learned from, about; a hash of doc_id picks them.
 TRAINING_DOCUMENTS = 3000
 _BITS = 21  # enough for any code point
+#: Letters whose n-grams are counted at a time, so that a long text needs little memory.
+BLOCK = 250_000
 
 
 @cache
@@ -34,9 +36,20 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     letter = _letters()[codes]
     codes = np.concatenate(([32], np.where(letter, codes, 32), [32]))
     codes = codes[np.concatenate(([True], (codes[1:] != 32) | (codes[:-1] != 32)))]
-    ones, twos = codes[codes != 32], codes[:-1] << _BITS | codes[1:]
+    blocks = [_block_counts(codes[at : at + BLOCK + 2]) for at in range(0, len(codes), BLOCK)]
+    if len(blocks) == 1:
+        return blocks[0]
+    grams, counts = map(np.concatenate, zip(*blocks))
+    grams, place = np.unique(grams, return_inverse=True)
+    return grams, np.bincount(place, counts).astype(np.int64)
+
+
+def _block_counts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the n-grams that start in the first ``BLOCK`` of ``codes``."""
+    twos = codes[:-1] << _BITS | codes[1:]
     threes = (twos[:-1] << _BITS | codes[2:])[codes[1:-1] != 32]
-    return np.unique(np.concatenate((ones, twos, threes)), return_counts=True)
+    ones = codes[:BLOCK]
+    return np.unique(np.concatenate((ones[ones != 32], twos[:BLOCK], threes)), return_counts=True)
 
 
 def most_frequent(text: str, size: int) -> np.ndarray:

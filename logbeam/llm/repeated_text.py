@@ -23,7 +23,7 @@ from logbeam.sources.workspace import stored_table
 
 ANCHOR = 16
 #: Bytes of text whose anchors are found at a time, and windows that are sorted at a time.
-BUFFER_BYTES, SORTED_WINDOWS = 4_000_000, 3_000_000
+BUFFER_BYTES, SORTED_WINDOWS = 4_000_000, 1_000_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -42,27 +42,33 @@ def anchors(data: np.ndarray, lengths: np.ndarray, depth: int) -> tuple[np.ndarr
     Returns each run's text, first window, number of windows, and anchor's place and hash.
     """
     ends = np.cumsum(lengths)
-    owner = np.repeat(np.arange(len(lengths)), np.maximum(lengths - depth + 1, 0))
-    if not len(owner):
+    windows = np.maximum(lengths - depth + 1, 0)
+    if not windows.any():
         return (np.array([], np.int64),) * 4 + (np.array([], np.uint64),)
-    before = np.cumsum(np.maximum(lengths - depth + 1, 0)) - np.maximum(lengths - depth + 1, 0)
-    window = np.arange(len(owner)) - before[owner] + (ends - lengths)[owner]
     eight = np.empty(len(data) - 7, np.uint64)
     for shift in range(8):
         part = data[shift : shift + (len(data) - shift) // 8 * 8].view("<u8")
-        eight[shift::8] = part
-    eight = _mixed(eight)
-    hashes = _mixed(eight[:-8] * np.uint64(3) + eight[8:])
+        eight[shift::8] = _mixed(part)
+    hashes = eight[:-8] * np.uint64(3)
+    hashes += eight[8:]
+    del eight
+    hashes = _mixed(hashes)
     lowest = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     width, span = depth - ANCHOR + 1, 1
     while span < width:
         step = min(span, width - span)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         span += step
-    anchor = (lowest[window] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    # Numbers of 32 bits do for places in one buffer and take half the memory.
+    owner = np.repeat(np.arange(len(lengths), dtype="u4"), windows)
+    window = np.arange(len(owner), dtype="u4")
+    window += np.repeat((ends - lengths - np.cumsum(windows) + windows).astype("u4"), windows)
+    anchor = lowest.astype("u4")[window]
+    del lowest
     first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))))
     count = np.diff(np.append(first, len(anchor)))
-    return owner[first], window[first], count, anchor[first], hashes[anchor[first]]
+    text, begin, place = (x[first].astype(np.int64) for x in (owner, window, anchor))
+    return text, begin, count, place, hashes[place]
 
 
 def refine(groups: np.ndarray, digit: np.ndarray) -> np.ndarray:
@@ -184,7 +190,7 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
                 if not len(text):
                     continue
                 docs, begins = ids[here][text], start - (np.cumsum(lengths[here]) - lengths[here])[text]
-                contexts = data[start[:, None] + np.arange(width)]
+                contexts = np.lib.stride_tricks.sliding_window_view(data, width)[start]
                 contexts[np.arange(width) >= (count + depth - 1)[:, None]] = 0
                 place = anchor - start
                 settled = _settled(docs, count, place, hashes, contexts)

@@ -198,3 +198,12 @@ def test_hashes_are_of_the_whole_text(spark):
     rows = spark.createDataFrame([(0, text), (1, text)], "doc_id long, text string")
     got = {r.doc_id: r for r in repeated_text.without_repeats(rows).collect()}
     assert hashlib.sha256(got[0].kept).digest() == hashlib.sha256(text.encode()).digest() and got[1].kept == b""
+
+
+def test_counting_ngrams_in_blocks_changes_nothing(monkeypatch):
+    text = "Über allen Gipfeln ist Ruh, in allen Wipfeln spürest du " * 3
+    grams, counts = language_id.ngram_counts(text)
+    for block in (1, 2, 7, 50):
+        monkeypatch.setattr(language_id, "BLOCK", block)
+        in_blocks = language_id.ngram_counts(text)
+        assert (in_blocks[0] == grams).all() and (in_blocks[1] == counts).all()
