@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam.functions.timefeatures import parse_strict_utc
-from logbeam.operators import anomalies, approx, quality, ranking, reports, series, sessions
+from logbeam.operators import anomalies, approx, audience, quality, ranking, reports, series, sessions
 from logbeam.operators.clean import clean_basic, clean_extended, complete_rows, quarantine_invalid
-from logbeam.sources.tables import read_request_log, read_request_log_as_stored, read_request_log_text
+from logbeam.sources.tables import read_ip_labels, read_request_log, read_request_log_as_stored, read_request_log_text
 from logbeam.sources.workspace import stored_table
 
 
@@ -277,3 +277,20 @@ def slow_client_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.release_comparison(silver_rows(spark, data_dir))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.client_retention(silver_rows(spark, data_dir))
+
+
+def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = stored_table(spark, "search-terms", audience.search_term_counts(silver_rows(spark, data_dir)))
+    return audience.search_terms_from(counts)
+
+
+def client_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.client_peak_rates(silver_rows(spark, data_dir))
+
+
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.blocklist_backtest(silver_rows(spark, data_dir), read_ip_labels(spark, data_dir))
