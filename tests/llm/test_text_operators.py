@@ -185,6 +185,32 @@ def test_licences_inside_prose():
     assert scan(None) == scan("") == scan("the software is provided to the user") == []
 
 
+def test_licences_in_the_middle_of_a_line():
+    scan = licences.Templates(licences.TEMPLATES).scan
+    for text in ("This project is licensed under the MIT License - see the LICENSE file for details.",
+                 "Copyright 2020 Jane. Released under the MIT License.", "# It is released under the\n# MIT License, as is all"):
+        assert [found[:3] for found in scan("A title\n\n" + text)] == [("MIT", 1.0, 3)]
+
+
+def test_licence_spans_equal_those_of_a_search_of_all_spans():
+    r = random.Random(8)
+    templates = {"x": ("a b c a b d",), "y": ("b c a b", "c c c d a")}
+    known = licences.Templates(templates)
+    grams = {text: Counter(licences.bigrams(text.split())) for texts in templates.values() for text in texts}
+    for _ in range(300):
+        words = r.choices("abcd", k=r.randint(0, 14))
+        best = max((2 * (own & other).total() / (own.total() + other.total())
+                    for i in range(len(words)) for j in range(i + 2, len(words) + 1)
+                    for own in [Counter(licences.bigrams(words[i:j]))] for other in grams.values()), default=0)
+        found = list(known.spans(words))
+        assert bool(found) == (best >= 0.8)
+        for name, dice, first, last in found:
+            own = Counter(licences.bigrams(words[first : last + 1]))
+            assert dice in [2 * (own & grams[t]).total() / (own.total() + grams[t].total()) for t in templates[name]]
+        covered = [i for _, _, first, last in found for i in range(first, last + 1)]
+        assert len(covered) == len(set(covered))
+
+
 @pytest.mark.parametrize("operator", [
     lambda s, d: simhash.near_duplicates(s, d), lambda s, d: repeated_text.without_repeats(d),
     lambda s, d: mixing.mix_plan(d), lambda s, d: mixing.mixed_documents(d), lambda s, d: language_id.identify_languages(d),
