@@ -118,7 +118,7 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volum
     inside = lambda at: F.least(F.greatest(at - F.col("_start"), F.lit(0)), F.col("size"))
     laid = (
         placed.join(shards, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")), "left")
-        .withColumn("_start", F.sum("size").over(order) - F.col("size"))
+        .withColumn("_start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size"))
         .withColumn("rounds", F.coalesce(F.floor(F.try_divide(words, F.col("shard_size"))), F.lit(0)))
         .withColumn("_from", first_block * block_words)
         .withColumn("_to", F.col("_from") + words - F.col("rounds") * F.col("shard_size"))

@@ -161,6 +161,13 @@ def test_sources_come_near_their_targets(docs, spark):
     assert mixing.mix_plan(docs).count() == docs.count()
 
 
+def test_repeated_rows_are_taken_one_by_one(spark):
+    rows = [(1, "w " * 100, "a")] * 90 + [(i, "w " * 100, "a") for i in range(2, 12)] + [(i, "w " * 100, "b") for i in range(12, 112)]
+    plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), volume=0.5)
+    for source in plan.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(source.taken - source.target) <= mixing.BLOCK_WORDS
+
+
 def test_targets_share_what_small_sources_leave(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 100), (None, 1000)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sources, (3, 1, 2), 1.0, 2).collect()}
