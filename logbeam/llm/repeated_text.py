@@ -222,7 +222,7 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
             run, first, n = repeated_runs(docs, counts, places, contexts, depth)
             yield out(docs[run], begins[run] + first, begins[run] + first + n + depth - 1)
 
-    dealt = documents.select("doc_id", "text").mapInArrow(spread, "part int, runs binary")
+    dealt = documents.filter("doc_id is not null").select("doc_id", "text").mapInArrow(spread, "part int, runs binary")
     return dealt.repartition(parts // 4, "part").mapInArrow(find, "doc_id long, start long, end long")
 
 
@@ -245,7 +245,8 @@ def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
     ``n_removed`` and ``n_spans``, the number of gaps.  A null text is empty.
     Columns of those names in ``documents`` give way.  Windows are judged on the
     texts as given and never cross documents; rows that share a ``doc_id`` don't
-    count as repeats of each other.
+    count as repeats of each other.  A row without ``doc_id`` comes neither before
+    nor after others: it keeps its whole text, and no other row loses text to it.
     """
     spans = stored_table(documents.sparkSession, "repeated-spans", repeated_spans(documents, depth)).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("start", "end")).alias("_spans"))

@@ -83,19 +83,22 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS, cell_rows:
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, words: int = SHINGLE_WORDS,
-                    most_bits: int = MOST_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row.
+                    most_bits: int = MOST_BITS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row, and the columns to ``keep``.
 
     Documents are linked if their fingerprints differ in at most ``most_bits``
     bits; ``component_id`` is the smallest ``doc_id`` that links lead to, the
     document's own included.  Null texts and those without words have
     fingerprint zero, linked like any other.  Copies share one fingerprint,
-    which takes part in the search once.
+    which takes part in the search once.  A row without ``doc_id`` links no
+    others; it has the ``component_id`` of documents with its fingerprint, or
+    null if there are none.
     """
-    hashed = stored_table(spark, "fingerprints", documents.select("doc_id", fingerprint("text", words).alias("print")))
-    prints = hashed.groupBy("print").agg(F.min("doc_id").alias("node"))
+    hashed = stored_table(spark, "fingerprints",
+                          documents.select("doc_id", *keep, fingerprint("text", words).alias("print")))
+    prints = hashed.filter("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("node"))
     smallest = connected_components(spark, fingerprint_links(prints, most_bits))
     classes = prints.join(smallest, "node", "left").select(
         F.col("print").alias("_print"), F.coalesce("component", "node").alias("component_id"))
-    return hashed.join(classes, F.col("print") == F.col("_print")).select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return hashed.join(classes, F.col("print") == F.col("_print"), "left").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", *keep)

@@ -133,6 +133,16 @@ def test_repeated_windows_go(docs, texts):
             kept, len(data), len(data) - len(kept), spans)
 
 
+def test_rows_without_id_have_defined_results(spark):
+    shared, own = " ".join(f"word{i}" for i in range(40)), " ".join(f"other{i}" for i in range(40))
+    rows = [(None, shared), (None, own), (None, None), (3, shared), (4, shared)]
+    made = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = {(r.doc_id, bytes(r.kept).decode()) for r in repeated_text.without_repeats(made).collect()}
+    assert kept == {(None, shared), (None, own), (None, ""), (3, shared), (4, "")}
+    groups = simhash.near_duplicates(spark, made).collect()
+    assert Counter((r.doc_id, r.component_id) for r in groups) == {(None, 3): 1, (None, None): 2, (3, 3): 1, (4, 3): 1}
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     r = random.Random(6)
     words = {"xa": ["ka", "tosi", "minä", "talo"], "xb": ["the", "house", "with", "stone"]}
