@@ -21,9 +21,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
-    groups = simhash.near_duplicates(spark, docs).filter("doc_id = component_id")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates, one of the document with the smallest id.
+
+    Rows without an id that are like no document with one are grouped by fingerprint.
+    """
+    numbered = stored_table(spark, "numbered-documents", docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(spark, numbered, keep=("_row",)).groupBy(
+        "component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
+    first = groups.agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint", "_row"))["_row"].alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

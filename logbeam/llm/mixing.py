@@ -79,7 +79,8 @@ def highest_quotients(parties: DataFrame, by: list[str], votes: str, seats: Colu
 
 
 def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volume: float = 1.5, repeats: int = 2,
-             seed: int = 17, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+             seed: int = 17, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
+             row: str | None = None) -> DataFrame:
     """What the mix takes of every document row.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
@@ -87,10 +88,12 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volum
     are taken once more than the others lie: ``extra_from`` to ``extra_to``,
     around the end if the first is larger; ``rounds`` is how often all are taken.
     A null text has no words and gives none.  The same rows and seed give the
-    same mix, however the rows are partitioned.
+    same mix, however the rows are partitioned.  ``row`` names a column that is
+    unique for each row; the plan then has it too.
     """
+    keys = [row] if row else []
     spark = documents.sparkSession
-    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
+    sized = documents.select(*keys, "doc_id", "source", word_count("text").alias("size"))
     sized = stored_table(spark, "document-sizes", sized)
     same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -102,7 +105,7 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volum
     sources = stored_table(spark, "source-quotas", sources)
 
     placed = sized.join(sources, same_source(sized, sources), "left").select(
-        "doc_id", sized["source"], "size", "source_size", "target",
+        *keys, "doc_id", sized["source"], "size", "source_size", "target",
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest("shards", F.lit(1))).alias("shard"),
     )
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
@@ -112,7 +115,7 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volum
     ).select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", "quota")
     shards = stored_table(spark, "shard-quotas", shards)
 
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", *keys)
     words = F.least(F.col("quota") * block_words, F.col("shard_size") * repeats)
     first_block = F.pmod(F.xxhash64("source", "shard", F.lit(seed)), F.ceil((F.col("shard_size") + 1) / block_words))
     inside = lambda at: F.least(F.greatest(at - F.col("_start"), F.lit(0)), F.col("size"))
@@ -127,7 +130,7 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volum
         .withColumn("extra_to", inside(F.when(F.col("_around"), F.col("_to") - F.col("shard_size")).otherwise(F.col("_to"))))
     )
     extra = F.col("extra_to") - F.col("extra_from") + F.when(F.col("_around"), F.col("size")).otherwise(0)
-    return laid.select("doc_id", "source", "size", "source_size", "target",
+    return laid.select(*keys, "doc_id", "source", "size", "source_size", "target",
                        (F.col("rounds") * F.col("size") + extra).cast("long").alias("taken"),
                        "rounds", "extra_from", "extra_to", F.col("_around").alias("around_end"))
 
@@ -137,10 +140,12 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
     A document that the mix takes in part gives a row with those words and the
     white space before each; ``n_chars``, if there, is brought up to date.
-    Needs ``doc_id`` to be unique.
+    Rows may share a ``doc_id`` or have none: each is taken by its own plan.
     """
-    plan = mix_plan(documents, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("_doc"), F.struct("size", "rounds", "extra_from", "extra_to", "around_end").alias("_plan"))
+    numbered = stored_table(documents.sparkSession, "numbered-documents",
+                            documents.withColumn("_row", F.monotonically_increasing_id()))
+    plan = mix_plan(numbered, row="_row", **options).filter("taken > 0").select(
+        "_row", F.struct("size", "rounds", "extra_from", "extra_to", "around_end").alias("_plan"))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     part = lambda first, last: F.array_join(F.slice(words, first + 1, F.greatest(last - first, F.lit(0))), "")
     span = lambda first, last: (
@@ -150,7 +155,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     extras = F.when(F.col("_plan.around_end"), F.array(span(F.lit(0), end), span(start, F.col("_plan.size").cast("int")))
                     ).otherwise(F.array(span(start, end)))
     texts = F.concat(F.array_repeat("text", F.col("_plan.rounds").cast("int")), extras)
-    taken = documents.join(plan, F.col("doc_id") == F.col("_doc"))
+    taken = numbered.join(plan, "_row")
     taken = taken.withColumn("_taken", F.explode(texts)).filter("_taken is not null").withColumn("text", F.col("_taken"))
     if "n_chars" in documents.columns:
         taken = taken.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))

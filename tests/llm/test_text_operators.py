@@ -178,6 +178,13 @@ def test_repeated_rows_are_taken_one_by_one(spark):
         assert abs(source.taken - source.target) <= mixing.BLOCK_WORDS
 
 
+def test_repeated_rows_and_rows_without_id_are_mixed_once_each(spark):
+    rows = [(i, f"{w} " * mixing.BLOCK_WORDS, "a") for i, w, n in ((1, "w", 30), (None, "v", 10), (2, "u", 1)) for _ in range(n)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(made, volume=1.0)
+    assert sorted(mixed.collect(), key=repr) == sorted(made.collect(), key=repr)
+
+
 def test_targets_share_what_small_sources_leave(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 100), (None, 1000)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sources, (3, 1, 2), 1.0, 2).collect()}
