@@ -195,7 +195,9 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
                 place = anchor - start
                 settled = _settled(docs, count, place, hashes, contexts)
                 if settled.any():
-                    yield pa.record_batch([pa.array([-1], pa.int32()), pa.array([np.stack(
+                    # Any negative part will do; one for each buffer spreads them over the tasks.
+                    spread_to = -1 - int(_mixed(docs[:1].astype("u8"))[0] >> np.uint64(32)) % parts
+                    yield pa.record_batch([pa.array([spread_to], pa.int32()), pa.array([np.stack(
                         (docs, begins, begins + count + depth - 1))[:, settled].astype("<i8").tobytes()])], ["part", "runs"])
                 part = ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
                 part[settled] = parts

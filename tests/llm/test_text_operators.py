@@ -133,6 +133,18 @@ def test_repeated_windows_go(docs, texts):
             kept, len(data), len(data) - len(kept), spans)
 
 
+def test_spans_of_copies_are_spread_over_tasks(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10")
+    try:
+        rows = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("copied "), 20).alias("text"))
+        spans = repeated_text.repeated_spans(rows).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {r.doc_id for r in spans} == set(range(1, 400)) and len({r.task for r in spans}) > 4
+
+
 def test_rows_without_id_have_defined_results(spark):
     shared, own = " ".join(f"word{i}" for i in range(40)), " ".join(f"other{i}" for i in range(40))
     rows = [(None, shared), (None, own), (None, None), (3, shared), (4, shared)]
