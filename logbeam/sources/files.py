@@ -33,3 +33,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; callers pass only folders that they have made themselves."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
