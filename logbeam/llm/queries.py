@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.llm import language_id, licences, mixing, packing, repeated_text, simhash, token_counts, top_k, vector_tree
+from logbeam.llm import collocations, language_id, licences, mixing, packing, repeated_text, simhash, token_counts, top_k, vector_tree
 from logbeam.sources.tables import table_path
 
 
@@ -74,3 +74,8 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read(spark, data_dir, "embeddings").filter(top_k.is_finite_vector("embedding"))
     found = top_k.exact_top_k(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 100 == 0, 10)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
