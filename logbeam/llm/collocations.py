@@ -14,16 +14,17 @@ phrase for nothing: shards are kept apart, so none is ever counted twice.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -59,8 +60,8 @@ def coded_texts(documents: DataFrame, shards: int) -> DataFrame:
 
         def block(lang: str) -> pa.RecordBatch:
             known, ids = list(numbers.pop(lang)), np.concatenate(parts.pop(lang))
-            start = crc32(lang.encode())
-            hashes = np.fromiter((crc32(word, start) for word in known), "<u4", len(known))
+            start = zlib.crc32(lang.encode())
+            hashes = np.fromiter((zlib.crc32(word, start) for word in known), "<u4", len(known))
             sizes.pop(lang)
             words = pa.array([known], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
             return pa.record_batch(
@@ -126,17 +127,20 @@ def block_counts(ids: np.ndarray, hashes: np.ndarray, reached: np.ndarray, recen
             yield size, first, place(grown[first]), number
 
 
-def shard_counts(spark: SparkSession, blocks: DataFrame, reached: np.ndarray, recent: np.ndarray, longest: int,
-                 count_words: bool) -> DataFrame:
+@lru_cache(1)
+def _maps(packed) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed.value), "u1").reshape(2, -1)
+
+
+def shard_counts(blocks: DataFrame, maps: Broadcast, longest: int, count_words: bool) -> DataFrame:
     """Counts per block of the phrases that are counted at present: ``lang phrase size place n``."""
-    maps = spark.sparkContext.broadcast((reached, recent))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 lang, words = batch["lang"][row].as_py(), batch["words"][row].values
                 hashes, ids = (np.frombuffer(batch[c][row].as_buffer(), t) for c, t in (("hashes", "<u4"), ("ids", "<i4")))
-                found = block_counts(ids, hashes, *maps.value, longest)
+                found = block_counts(ids, hashes, *_maps(maps), longest)
                 if count_words:
                     number = np.bincount(ids, minlength=len(words))[1:]
                     yield rows(lang, words[1:], 1, place(hashes[1:].astype("u8")), number)
@@ -153,7 +157,7 @@ def shard_counts(spark: SparkSession, blocks: DataFrame, reached: np.ndarray, re
         counts, "lang string, phrase string, size int, place long, n long")
 
 
-def _bit_maps(phrases: DataFrame, oldest: int) -> tuple[np.ndarray, np.ndarray, bool]:
+def _bit_maps(phrases: DataFrame, oldest: int) -> tuple[bytes, bool]:
     """Bit maps of the phrases that reached the least count, ever and since step ``oldest``, and if there are any of these.
 
     Whatever the data, at most two maps of ``FILTER_BITS`` come to the driver.
@@ -164,7 +168,8 @@ def _bit_maps(phrases: DataFrame, oldest: int) -> tuple[np.ndarray, np.ndarray,
     for row in rows.toLocalIterator():
         start = (row["bucket"] - 1) * _BUCKET // 8
         maps[int(row["recent"]), start : start + _BUCKET // 8] = np.frombuffer(row["bits"], "u1")
-    return maps[0] | maps[1], maps[1], bool(maps[1].any())
+    maps[0] |= maps[1]
+    return zlib.compress(maps, 1), bool(maps[1].any())
 
 
 def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = 4, shards: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -178,11 +183,12 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = 4, sh
     coded = scratch.store("coded", coded_texts(documents, shards), ("shard",))
     state = spark.createDataFrame([],
         "lang string, phrase string, size int, place long, since int, shards long, total long, reached int")
-    reached, recent, going, step = *_bit_maps(state, 0), 0
+    maps, going, step = *_bit_maps(state, 0), 0
     while step < shards or going:
         step += 1
         shard = (step - 1) % shards
-        counted = shard_counts(spark, coded.filter(F.col("shard") == shard), reached, recent, longest, step <= shards)
+        shared = spark.sparkContext.broadcast(maps)
+        counted = shard_counts(coded.filter(F.col("shard") == shard), shared, longest, step <= shards)
         bit = F.lit(1 << shard).cast("long")
         new = F.when(F.col("shards").bitwiseAND(bit) == 0, F.col("n")).otherwise(0)
         merged = (
@@ -199,9 +205,11 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = 4, sh
             .filter(F.col("reached").isNotNull() | (F.col("since") > step - shards + 1))
         )
         state = scratch.store(f"counts-{step}", merged)
+        shared.destroy()
         if step > 1:
             scratch.drop(f"counts-{step - 1}")
-        reached, recent, going = _bit_maps(state.filter(F.col("reached").isNotNull() & (F.col("size") < longest)), step - shards + 1)
+        begun = state.filter(F.col("reached").isNotNull() & (F.col("size") < longest))
+        maps, going = _bit_maps(begun, step - shards + 1)
     return (state.filter("reached is not null").select("lang", "phrase", "size", "total"),
             coded.groupBy("lang").agg(F.sum("n_words").alias("n")))
 
