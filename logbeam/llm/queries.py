@@ -11,8 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.llm import collocations, language_id, licences, mixing, packing, repeated_text, simhash, token_counts, top_k, vector_tree
+from logbeam.llm import (
+    collocations,
+    language_id,
+    licences,
+    mixing,
+    packing,
+    repeated_text,
+    simhash,
+    token_counts,
+    top_k,
+    vector_tree,
+    web_archives,
+)
 from logbeam.sources.tables import table_path
+from logbeam.sources.workspace import job_root
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -79,3 +92,9 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most firmly."""
     return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def pages_in_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What WARC archives of all pages hold, written and read back."""
+    folder = f"{job_root(spark, 'page_archives', data_dir)}/archives"
+    return web_archives.archived_pages(spark, read(spark, data_dir, "pages"), folder)
