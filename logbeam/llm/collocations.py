@@ -7,9 +7,13 @@ too, from the next shard on until every shard has been scanned once.  So phrases
 of several lengths are counted in one scan, and the scans end when no phrase is
 left that has shards to go.
 
-What a scan must know, which phrases have reached the least count, is broadcast
-as a bit map of a fixed size.  A bit set by chance only makes a scan count a
-phrase for nothing: shards are kept apart, so none is ever counted twice.
+A phrase that reaches the least count has its share of it in one shard at least.
+Its total starts with the first such shard and is complete when all others have
+been scanned; rarer phrases, nearly all that there are, take no space between scans.
+
+What a scan must know about phrases is broadcast as bit maps of a fixed size.  A bit
+set by chance only makes a scan count a phrase for nothing: shards are kept apart, so
+none is ever counted twice.
 """
 
 from __future__ import annotations
@@ -31,9 +35,11 @@ from pyspark.sql.window import Window
 from logbeam.sources.workspace import Scratch
 
 #: Tokens that a task codes, and so counts, together.
-CODED_TOKENS = 2_000_000
-#: Size of the bit map, as a power of two: 8 MB.  More speeds up corpora with many millions of frequent phrases.
+CODED_TOKENS = 1_000_000
+#: Size of a bit map, as a power of two: 8 MB.  More speeds up corpora with many millions of frequent phrases.
 FILTER_BITS = 26
+#: Rows that a task hands to Spark at a time.
+ROWS = 50_000
 UNKNOWN_LANGUAGE = "und"
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -107,32 +113,37 @@ def phrases_at(ids: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray,
     return at[first], number
 
 
-def block_counts(ids: np.ndarray, hashes: np.ndarray, reached: np.ndarray, recent: np.ndarray, longest: int,
+def block_counts(ids: np.ndarray, hashes: np.ndarray, maps: np.ndarray, longest: int, all_words: bool,
                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Size, starts, places in the bit map and numbers of the phrases to count in a block, from two words on.
+    """Size, starts, places in the bit maps and numbers of the phrases to count in a block.
 
-    A phrase counts if both of its parts are in ``reached`` and at least one is in ``recent``.
+    ``maps`` tell which phrases have reached the least count, which have done so lately, and
+    which have a total begun.  A phrase counts if it has, or if both of its parts have reached
+    the least count and one of them has lately.
     """
+    reached, recent, begun = maps
     word_hash = hashes.astype("u8")[ids]
     inside, grown = ids != 0, word_hash
-    for size in range(2, longest + 1):
+    due = inside if all_words else np.zeros(len(ids), bool)
+    for size in range(1, longest + 1):
         places = place(grown)
+        at = np.flatnonzero(inside & (due | bit_at(begun, places)))
+        if len(at):
+            first, number = phrases_at(ids, at, size)
+            yield size, first, places[first], number
         alive = inside & bit_at(reached, places)
         new = alive & bit_at(recent, places)
-        at = np.flatnonzero(alive[:-1] & alive[1:] & (new[:-1] | new[1:]))
+        due = alive[:-1] & alive[1:] & (new[:-1] | new[1:])
         inside = inside[:-1] & inside[1:]
-        grown = grown[:-1] * np.uint64(0xD6E8FEB86659FD93) + word_hash[size - 1 :]
-        if len(at):
-            first, number = phrases_at(ids, at, size)
-            yield size, first, place(grown[first]), number
+        grown = grown[:-1] * np.uint64(0xD6E8FEB86659FD93) + word_hash[size:]
 
 
 @lru_cache(1)
 def _maps(packed) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed.value), "u1").reshape(2, -1)
+    return np.frombuffer(zlib.decompress(packed.value), "u1").reshape(3, -1)
 
 
-def shard_counts(blocks: DataFrame, maps: Broadcast, longest: int, count_words: bool) -> DataFrame:
+def shard_counts(blocks: DataFrame, maps: Broadcast, longest: int, all_words: bool) -> DataFrame:
     """Counts per block of the phrases that are counted at present: ``lang phrase size place n``."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +151,11 @@ def shard_counts(blocks: DataFrame, maps: Broadcast, longest: int, count_words:
             for row in range(len(batch)):
                 lang, words = batch["lang"][row].as_py(), batch["words"][row].values
                 hashes, ids = (np.frombuffer(batch[c][row].as_buffer(), t) for c, t in (("hashes", "<u4"), ("ids", "<i4")))
-                found = block_counts(ids, hashes, *_maps(maps), longest)
-                if count_words:
-                    number = np.bincount(ids, minlength=len(words))[1:]
-                    yield rows(lang, words[1:], 1, place(hashes[1:].astype("u8")), number)
-                for size, first, places, number in found:
-                    texts = [words.take(pa.array(ids[first + word])) for word in range(size)]
-                    yield rows(lang, pc.binary_join_element_wise(*texts, " "), size, places, number)
+                for size, first, places, number in block_counts(ids, hashes, _maps(maps), longest, all_words):
+                    for some in np.array_split(np.arange(len(first)), len(first) // ROWS + 1):
+                        texts = [words.take(pa.array(ids[first[some] + word])) for word in range(size)]
+                        phrases = pc.binary_join_element_wise(*texts, " ") if size > 1 else texts[0]
+                        yield rows(lang, phrases, size, places[some], number[some])
 
     def rows(lang: str, phrases: pa.Array, size: int, places: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(
@@ -157,19 +166,23 @@ def shard_counts(blocks: DataFrame, maps: Broadcast, longest: int, count_words:
         counts, "lang string, phrase string, size int, place long, n long")
 
 
-def _bit_maps(phrases: DataFrame, oldest: int) -> tuple[bytes, bool]:
-    """Bit maps of the phrases that reached the least count, ever and since step ``oldest``, and if there are any of these.
+def _bit_maps(state: DataFrame, step: int, shards: int, longest: int) -> tuple[bytes, bool]:
+    """The bit maps for the scan after ``step``, compressed, and if there is anything left to count.
 
-    Whatever the data, at most two maps of ``FILTER_BITS`` come to the driver.
+    Whatever the data, at most three maps of ``FILTER_BITS`` come to the driver.
     """
-    maps = np.zeros((2, max(1 << FILTER_BITS - 3, _BUCKET // 8)), "u1")
-    rows = phrases.groupBy((F.col("reached") >= oldest).alias("recent"), F.bitmap_bucket_number(F.col("place") + 1).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits"))
+    maps = np.zeros((3, max(1 << FILTER_BITS - 3, _BUCKET // 8)), "u1")
+    part = F.col("size") < longest  # of a longer phrase
+    kinds = F.array_compact(F.array(
+        F.when(part & F.col("reached").isNotNull(), 0),
+        F.when(part & (F.col("reached") > step - shards), 1),
+        F.when(F.col("since") > step - shards + 1, 2)))
+    rows = state.select(F.explode(kinds).alias("kind"), (F.col("place") + 1).alias("place")).groupBy(
+        "kind", F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     for row in rows.toLocalIterator():
         start = (row["bucket"] - 1) * _BUCKET // 8
-        maps[int(row["recent"]), start : start + _BUCKET // 8] = np.frombuffer(row["bits"], "u1")
-    maps[0] |= maps[1]
-    return zlib.compress(maps, 1), bool(maps[1].any())
+        maps[row["kind"], start : start + _BUCKET // 8] = np.frombuffer(row["bits"], "u1")
+    return zlib.compress(maps, 1), bool(maps[1:].any())
 
 
 def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = 4, shards: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -183,33 +196,31 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = 4, sh
     coded = scratch.store("coded", coded_texts(documents, shards), ("shard",))
     state = spark.createDataFrame([],
         "lang string, phrase string, size int, place long, since int, shards long, total long, reached int")
-    maps, going, step = *_bit_maps(state, 0), 0
+    (maps, going), step = _bit_maps(state, 0, shards, longest), 0
     while step < shards or going:
         step += 1
         shard = (step - 1) % shards
+        bit = F.lit(1 << shard).cast("long")
         shared = spark.sparkContext.broadcast(maps)
         counted = shard_counts(coded.filter(F.col("shard") == shard), shared, longest, step <= shards)
-        bit = F.lit(1 << shard).cast("long")
-        new = F.when(F.col("shards").bitwiseAND(bit) == 0, F.col("n")).otherwise(0)
         merged = (
-            counted.selectExpr("lang", "phrase", "size", "place", f"{step} since", "0L shards", "0L total", "null reached", "n")
+            counted.selectExpr("lang", "phrase", "size", "place", "null since", "0L shards", "0L total", "null reached", "n")
             .unionByName(state.withColumn("n", F.lit(0).cast("long")))
             .groupBy("lang", "phrase")
-            .agg(F.min("since").alias("since"), F.sum("n").alias("n"),
-                 *[F.max(c).alias(c) for c in ("size", "place", "shards", "total", "reached")])
-            .select("lang", "phrase", "size", "place", "since",
-                    F.when(F.col("n") > 0, F.col("shards").bitwiseOR(bit)).otherwise(F.col("shards")).alias("shards"),
-                    (F.col("total") + new).alias("total"), "reached")
+            .agg(F.sum("n").alias("n"), *[F.max(c).alias(c) for c in ("size", "place", "since", "shards", "total", "reached")])
+            .filter(F.col("since").isNotNull() | (F.col("n") * shards >= least))
+            .select("lang", "phrase", "size", "place", F.coalesce("since", F.lit(step)).alias("since"),
+                    F.col("shards").bitwiseOR(bit).alias("shards"),
+                    (F.col("total") + F.when(F.col("shards").bitwiseAND(bit) == 0, F.col("n")).otherwise(0)).alias("total"), "reached")
             .withColumn("reached", F.coalesce("reached", F.when(F.col("total") >= least, F.lit(step))))
-            # Every shard has been scanned since the phrase was first seen: it stays rare.
+            # All shards have been scanned since its total began: the phrase is rare.
             .filter(F.col("reached").isNotNull() | (F.col("since") > step - shards + 1))
         )
         state = scratch.store(f"counts-{step}", merged)
         shared.destroy()
         if step > 1:
             scratch.drop(f"counts-{step - 1}")
-        begun = state.filter(F.col("reached").isNotNull() & (F.col("size") < longest))
-        maps, going = _bit_maps(begun, step - shards + 1)
+        maps, going = _bit_maps(state, step, shards, longest)
     return (state.filter("reached is not null").select("lang", "phrase", "size", "total"),
             coded.groupBy("lang").agg(F.sum("n_words").alias("n")))
 
