@@ -12,8 +12,8 @@ Its total starts with the first such shard and is complete when all others have
 been scanned; rarer phrases, nearly all that there are, take no space between scans.
 
 What a scan must know about phrases is broadcast as bit maps of a fixed size.  A bit
-set by chance only makes a scan count a phrase for nothing: shards are kept apart, so
-none is ever counted twice.
+set by chance only makes a scan count a phrase for nothing: a total keeps account of its
+shards, so none is ever counted twice.
 """
 
 from __future__ import annotations
@@ -114,12 +114,12 @@ def phrases_at(ids: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray,
 
 
 def block_counts(ids: np.ndarray, hashes: np.ndarray, maps: np.ndarray, longest: int, all_words: bool,
-                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Size, starts, places in the bit maps and numbers of the phrases to count in a block.
+                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Size, starts, places in the bit maps, numbers and due-ness of the phrases to count in a block.
 
     ``maps`` tell which phrases have reached the least count, which have done so lately, and
-    which have a total begun.  A phrase counts if it has, or if both of its parts have reached
-    the least count and one of them has lately.
+    which have a total begun.  A phrase counts if it has, or if it is due to begin: if both of
+    its parts have reached the least count and one of them has lately.
     """
     reached, recent, begun = maps
     word_hash = hashes.astype("u8")[ids]
@@ -130,7 +130,7 @@ def block_counts(ids: np.ndarray, hashes: np.ndarray, maps: np.ndarray, longest:
         at = np.flatnonzero(inside & (due | bit_at(begun, places)))
         if len(at):
             first, number = phrases_at(ids, at, size)
-            yield size, first, places[first], number
+            yield size, first, places[first], number, due[first]
         alive = inside & bit_at(reached, places)
         new = alive & bit_at(recent, places)
         due = alive[:-1] & alive[1:] & (new[:-1] | new[1:])
@@ -144,26 +144,27 @@ def _maps(packed) -> np.ndarray:
 
 
 def shard_counts(blocks: DataFrame, maps: Broadcast, longest: int, all_words: bool) -> DataFrame:
-    """Counts per block of the phrases that are counted at present: ``lang phrase size place n``."""
+    """Counts per block of the phrases that are counted at present: ``lang phrase size place n due``."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 lang, words = batch["lang"][row].as_py(), batch["words"][row].values
                 hashes, ids = (np.frombuffer(batch[c][row].as_buffer(), t) for c, t in (("hashes", "<u4"), ("ids", "<i4")))
-                for size, first, places, number in block_counts(ids, hashes, _maps(maps), longest, all_words):
+                for size, first, places, number, due in block_counts(ids, hashes, _maps(maps), longest, all_words):
                     for some in np.array_split(np.arange(len(first)), len(first) // ROWS + 1):
                         texts = [words.take(pa.array(ids[first[some] + word])) for word in range(size)]
                         phrases = pc.binary_join_element_wise(*texts, " ") if size > 1 else texts[0]
-                        yield rows(lang, phrases, size, places[some], number[some])
+                        yield rows(lang, phrases, size, places[some], number[some], due[some])
 
-    def rows(lang: str, phrases: pa.Array, size: int, places: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+    def rows(lang: str, phrases: pa.Array, size: int, *columns: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(
             [pa.repeat(lang, len(phrases)), phrases, pa.repeat(pa.scalar(size, pa.int32()), len(phrases)),
-             pa.array(places.astype("i8")), pa.array(number.astype("i8"))], ["lang", "phrase", "size", "place", "n"])
+             *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_())))],
+            ["lang", "phrase", "size", "place", "n", "due"])
 
     return blocks.select("lang", "words", "hashes", "ids").mapInArrow(
-        counts, "lang string, phrase string, size int, place long, n long")
+        counts, "lang string, phrase string, size int, place long, n long, due boolean")
 
 
 def _bit_maps(state: DataFrame, step: int, shards: int, longest: int) -> tuple[bytes, bool]:
@@ -204,11 +205,11 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = 4, sh
         shared = spark.sparkContext.broadcast(maps)
         counted = shard_counts(coded.filter(F.col("shard") == shard), shared, longest, step <= shards)
         merged = (
-            counted.selectExpr("lang", "phrase", "size", "place", "null since", "0L shards", "0L total", "null reached", "n")
-            .unionByName(state.withColumn("n", F.lit(0).cast("long")))
+            counted.selectExpr("lang", "phrase", "size", "place", "null since", "0L shards", "0L total", "null reached", "n", "due")
+            .unionByName(state.selectExpr("*", "0L n", "false due"))
             .groupBy("lang", "phrase")
-            .agg(F.sum("n").alias("n"), *[F.max(c).alias(c) for c in ("size", "place", "since", "shards", "total", "reached")])
-            .filter(F.col("since").isNotNull() | (F.col("n") * shards >= least))
+            .agg(F.sum("n").alias("n"), *[F.max(c).alias(c) for c in ("due", "size", "place", "since", "shards", "total", "reached")])
+            .filter(F.col("since").isNotNull() | (F.col("due") & (F.col("n") * shards >= least)))
             .select("lang", "phrase", "size", "place", F.coalesce("since", F.lit(step)).alias("since"),
                     F.col("shards").bitwiseOR(bit).alias("shards"),
                     (F.col("total") + F.when(F.col("shards").bitwiseAND(bit) == 0, F.col("n")).otherwise(0)).alias("total"), "reached")
