@@ -152,15 +152,15 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.""",
         _stored("Apache-2.0").partition("END OF TERMS AND CONDITIONS")[0],
     ),
-    "GPL": _statements(f"the {_GPL}", "the GNU GPL", "the terms of the GPL"),
+    "GPL": _statements(f"the {_GPL}", "the GNU GPL", "the GPL", "the terms of the GPL"),
     "GPL-1.0": (*_gnu(_GPL, "1.0"), _terms("GPL-1.0")),
     "GPL-2.0": (*_gnu(_GPL, "2.0"), *_statements("the GNU GPL v2", "the GPL v2", "the GPLv2 License"), _terms("GPL-2.0")),
     "GPL-3.0": (*_gnu(_GPL, "3.0"), *_statements("the GNU GPL v3", "the GPL v3", "the GPLv3 License"), _terms("GPL-3.0")),
-    "LGPL": _statements(f"the {_LGPL}", "the GNU LGPL", "the terms of the LGPL"),
+    "LGPL": _statements(f"the {_LGPL}", "the GNU LGPL", "the LGPL", "the terms of the LGPL"),
     "LGPL-2.0": (*_gnu(_LIBRARY, "2.0"), *_gnu(_LGPL, "2.0"), _terms("LGPL-2.0")),
     "LGPL-2.1": (*_gnu(_LGPL, "2.1"), _terms("LGPL-2.1")),
     "LGPL-3.0": (*_gnu(_LGPL, "3.0"), _stored("LGPL-3.0")),
-    "AGPL": _statements(f"the {_AGPL}", "the GNU AGPL", "the terms of the AGPL"),
+    "AGPL": _statements(f"the {_AGPL}", "the GNU AGPL", "the AGPL", "the terms of the AGPL"),
     "AGPL-3.0": (*_gnu(_AGPL, "3.0"), *_statements("the GNU AGPL v3", "the AGPL v3", "the AGPLv3 License"), _affero_terms()),
     "GFDL-1.2": (*_statements("the GNU Free Documentation License, Version 1.2"), _stored("GFDL-1.2")),
     "GFDL-1.3": (*_statements("the GNU Free Documentation License, Version 1.3"), _stored("GFDL-1.3")),

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from logbeam.llm.licence_templates import TEMPLATES
 
 LEAST_DICE = 0.8
+#: Bigrams up to which a template is a mere statement, most of whose words say nothing about the licence.
+STATEMENT = 20
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -34,6 +36,11 @@ def normalised(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def naming_words(statement: str) -> set[str]:
+    """The words of a statement that name the licence: those with capitals, after the first word and but for "License"."""
+    return {w.lower() for w in WORD.findall(statement)[1:] if w != w.lower()} - {"license", "version"}
+
+
 class Templates:
     """How often each template has each of the bigrams that any of them has."""
 
@@ -42,6 +49,8 @@ class Templates:
         known = [(name, Counter(bigrams(normalised(text)))) for name, texts in templates.items() for text in texts]
         self.names = [name for name, _ in known]
         self.sizes = np.array([grams.total() for _, grams in known])
+        self.naming = [naming_words(text) if len(normalised(text)) <= STATEMENT + 1 else set()
+                       for texts in templates.values() for text in texts]
         self.number = {gram: i for i, gram in enumerate(dict.fromkeys(gram for _, grams in known for gram in grams))}
         # The last row, of zeros, stands for all other bigrams, whose number is -1.
         self.counts = np.zeros((len(self.number) + 1, len(known)), "u2")
@@ -52,7 +61,8 @@ class Templates:
         """Spans of words that are like a template and don't overlap: name, Dice, first and last word.
 
         Of spans that overlap, the one with the highest product of Dice and shared
-        bigrams stands, so a long text isn't lost to a short notice inside it.
+        bigrams stands, so a long text isn't lost to a short notice inside it.  A span that
+        is like a statement must have all the words that name the licence.
         """
         grams = np.fromiter(map(self.number.get, zip(words, words[1:]), repeat(-1)), "i4", max(len(words) - 1, 0))
         own = np.unique(grams[grams >= 0])
@@ -91,7 +101,8 @@ class Templates:
             size = int(self.sizes[t])
             shared = np.cumsum(spent[t][start : min(room, start + self.longest(size))] < start)
             dice = 2 * shared / (np.arange(1, len(shared) + 1) + size)
-            if len(dice) and dice[best := int(dice.argmax())] >= self.least:
+            if len(dice) and dice[best := int(dice.argmax())] >= self.least and (
+                    self.naming[t].issubset(words[start : start + best + 2])):
                 heappush(queue, (-float(dice[best] * shared[best]), start, t, start + best + 1))
 
     def longest(self, size: int) -> int:

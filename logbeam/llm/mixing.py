@@ -19,8 +19,8 @@ from logbeam.sources.workspace import stored_table
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words of a block; a source's share is exact to about half a block.
 BLOCK_WORDS = 64
-#: Words of a shard, about 100 MB of text: documents are only ordered within a shard.
-SHARD_WORDS = 16_000_000
+#: Words of a shard, about 100 MB of text, and its rows: documents are only ordered within a shard.
+SHARD_WORDS, SHARD_ROWS = 16_000_000, 250_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -56,18 +56,20 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], volume: float
 def highest_quotients(parties: DataFrame, by: list[str], votes: str, seats: Column, name: str) -> DataFrame:
     """Sainte-Laguë: per group of ``by``, give ``seats`` to the highest votes / (2k + 1).
 
-    Everyone's seats below the proportional share, less half the number of
-    parties, are certain; only the quotients around it are ranked.
+    Seats are votes by a common divisor, rounded.  Rounding moves their sum by half a
+    seat per party at most, and so the divisor by as much in proportion.  A party's
+    seats therefore lie that near its proportional share: fewer are certain, and only
+    the quotients in between are ranked, about five per party on average.
     """
     group = Window.partitionBy(*by)
-    share = seats * F.col(votes) / F.sum(votes).over(group)
-    n = F.count(F.lit(1)).over(group)
-    sure = F.greatest(F.floor(share - n / 2) - 1, F.lit(0)).cast("long")
-    counted = parties.withColumns({"_seats": seats, "_share": share, "_n": n, "_sure": sure})
+    part = F.coalesce(F.try_divide(F.col(votes), F.sum(votes).over(group)), F.lit(0.0))
+    share, near = seats * part, part * F.count(F.lit(1)).over(group) / 2 + 0.5
+    sure = F.greatest(F.floor(share - near) - 1, F.lit(0)).cast("long")
+    counted = parties.withColumns({"_seats": seats, "_share": share, "_most": F.ceil(share + near) + 1, "_sure": sure})
     counted = counted.withColumns({"_id": F.struct(*parties.columns), "_given": F.sum("_sure").over(group)})
     asked = counted.filter(F.col("_share") > 0).select(
         *by, "_id", "_seats", "_sure", "_given",
-        F.explode(F.sequence(F.col("_sure"), F.ceil(F.col("_share") + F.col("_n") / 2) + 1)).alias("_k"), votes,
+        F.explode(F.sequence("_sure", "_most")).alias("_k"), votes,
     )
     best = Window.partitionBy(*by).orderBy(F.desc(F.col(votes) / (2 * F.col("_k") + 1)), "_id", "_k")
     won = (
@@ -80,7 +82,7 @@ def highest_quotients(parties: DataFrame, by: list[str], votes: str, seats: Colu
 
 def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volume: float = 1.5, repeats: int = 2,
              seed: int = 17, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
-             row: str | None = None) -> DataFrame:
+             shard_rows: int = SHARD_ROWS, row: str | None = None) -> DataFrame:
     """What the mix takes of every document row.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
@@ -93,20 +95,22 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volum
     """
     keys = [row] if row else []
     spark = documents.sparkSession
-    sized = documents.select(*keys, "doc_id", "source", word_count("text").alias("size"))
+    sized = documents.select(*keys, "doc_id", "source", word_count("text").alias("size"),
+                             F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("_text"))
     sized = stored_table(spark, "document-sizes", sized)
     same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     sources = source_targets(sources, weights, volume, repeats)
     sources = highest_quotients(
         sources.withColumn("_all", F.lit(0)), ["_all"], "target",
         F.round(F.sum("target").over(Window.partitionBy("_all")) / block_words).cast("long"), "blocks",
-    ).drop("_all").withColumn("shards", F.ceil((F.col("source_size") + 1) / shard_words))
+    ).drop("_all").withColumn(
+        "shards", F.greatest(F.ceil((F.col("source_size") + 1) / shard_words), F.ceil(F.col("_rows") / shard_rows)))
     sources = stored_table(spark, "source-quotas", sources)
 
     placed = sized.join(sources, same_source(sized, sources), "left").select(
         *keys, "doc_id", sized["source"], "size", "source_size", "target",
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest("shards", F.lit(1))).alias("shard"),
+        F.pmod(F.xxhash64("doc_id", F.lit(seed), "_text"), F.greatest("shards", F.lit(1))).alias("shard"), "_text",
     )
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     shards = shards.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
@@ -115,7 +119,8 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volum
     ).select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", "quota")
     shards = stored_table(spark, "shard-quotas", shards)
 
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", *keys)
+    order = Window.partitionBy("source", "shard").orderBy(
+        F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", "_text", *keys)
     words = F.least(F.col("quota") * block_words, F.col("shard_size") * repeats)
     first_block = F.pmod(F.xxhash64("source", "shard", F.lit(seed)), F.ceil((F.col("shard_size") + 1) / block_words))
     inside = lambda at: F.least(F.greatest(at - F.col("_start"), F.lit(0)), F.col("size"))

@@ -18,12 +18,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logbeam.sources.workspace import stored_table
 
 ANCHOR = 16
-#: Bytes of text whose anchors are found at a time, and windows that are sorted at a time.
-BUFFER_BYTES, SORTED_WINDOWS = 4_000_000, 1_000_000
+#: Bytes of text whose copies are settled at a time, and of those whose anchors are found at a time.
+BUFFER_BYTES, ANCHORED_BYTES = 4_000_000, 1_000_000
+#: Bytes of text whose windows are compared in one go, four such parts to a task, and windows that are sorted at a time.
+PART_BYTES, SORTED_WINDOWS = 4_000_000, 1_000_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -71,6 +74,20 @@ def anchors(data: np.ndarray, lengths: np.ndarray, depth: int) -> tuple[np.ndarr
     return text, begin, count, place, hashes[place]
 
 
+def anchors_by_block(data: np.ndarray, lengths: np.ndarray, depth: int, size: int) -> tuple[np.ndarray, ...]:
+    """As ``anchors``, found for ``size`` windows at a time, which takes less memory.  A run ends with its block."""
+    ends = np.cumsum(lengths)
+    found = []
+    for first in range(0, len(data) - depth + 1, size):
+        last = min(first + size + depth - 1, len(data))
+        inside = np.clip(ends, first, last) - np.clip(ends - lengths, first, last)
+        texts = np.flatnonzero(inside)
+        # What stands behind the last window only fills up the last words.
+        text, begin, count, place, hashes = anchors(data[first : last + 8], inside[texts], depth)
+        found.append((texts[text], begin + first, count, place + first, hashes))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def refine(groups: np.ndarray, digit: np.ndarray) -> np.ndarray:
     """One radix pass: number the groups anew so that members also agree in ``digit``."""
     order = np.lexsort((digit, groups))
@@ -172,42 +189,58 @@ def _unpack(payload: bytes, width: int, depth: int) -> tuple[np.ndarray, ...]:
 def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
     """Spans ``start`` to ``end`` of bytes of ``doc_id`` that a smaller document holds too; they may overlap.
 
-    A document's copies in one buffer are settled there, so a passage that very
+    Texts of any length are searched in buffers of a few MB, and the number of tasks grows with
+    the bytes of text.  A document's copies in one buffer are settled there, so a passage that very
     many documents share reaches its task once for each buffer.
     """
     width = -(-(2 * depth - ANCHOR) // 8) * 8
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 4 * (size // (4 * PART_BYTES) + 1)
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+        """Document, place and bytes of texts, long ones cut so that every window is in one piece."""
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), [(t or "").encode() for t in batch.column(1).to_pylist()]
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py() or b""
+                for at in range(0, len(text) - depth + 1, BUFFER_BYTES):
+                    yield doc_id, at, text[at : at + BUFFER_BYTES + depth - 1]
+
+    def buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, tuple, tuple]]:
+        held, size = [], 0
+        for piece in pieces(batches):
+            held.append(piece)
+            size += len(piece[2])
+            if size >= BUFFER_BYTES:
+                yield tuple(zip(*held))
+                held, size = [], 0
+        if held:
+            yield tuple(zip(*held))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, places, texts in buffers(batches):
             lengths = np.array([len(t) for t in texts])
-            buffers = np.cumsum(lengths) // BUFFER_BYTES
-            for i in np.unique(buffers):
-                here = np.flatnonzero(buffers == i)
-                data = np.frombuffer(b"".join(texts[j] for j in here) + bytes(width), "u1")
-                text, start, count, anchor, hashes = anchors(data, lengths[here], depth)
-                if not len(text):
-                    continue
-                docs, begins = ids[here][text], start - (np.cumsum(lengths[here]) - lengths[here])[text]
-                contexts = np.lib.stride_tricks.sliding_window_view(data, width)[start]
-                contexts[np.arange(width) >= (count + depth - 1)[:, None]] = 0
-                place = anchor - start
-                settled = _settled(docs, count, place, hashes, contexts)
-                if settled.any():
-                    # Any negative part will do; one for each buffer spreads them over the tasks.
-                    spread_to = -1 - int(_mixed(docs[:1].astype("u8"))[0] >> np.uint64(32)) % parts
-                    yield pa.record_batch([pa.array([spread_to], pa.int32()), pa.array([np.stack(
-                        (docs, begins, begins + count + depth - 1))[:, settled].astype("<i8").tobytes()])], ["part", "runs"])
-                part = ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-                part[settled] = parts
-                order = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                rows = [(p, _pack(*(c[order[a:b]] for c in (docs, begins, count, place, contexts)), depth))
-                        for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-                if rows:
-                    yield pa.record_batch([pa.array([p for p, _ in rows], pa.int32()), pa.array([r for _, r in rows])],
-                                          ["part", "runs"])
+            data = np.frombuffer(b"".join(texts) + bytes(width), "u1")
+            text, start, count, anchor, hashes = anchors_by_block(data, lengths, depth, ANCHORED_BYTES)
+            docs = np.array(ids)[text]
+            begins = start - (np.cumsum(lengths) - lengths - np.array(places))[text]
+            contexts = np.lib.stride_tricks.sliding_window_view(data, width)[start]
+            contexts[np.arange(width) >= (count + depth - 1)[:, None]] = 0
+            place = anchor - start
+            settled = _settled(docs, count, place, hashes, contexts)
+            if settled.any():
+                # Any negative part will do; one for each buffer spreads them over the tasks.
+                spread_to = -1 - int(_mixed(docs[:1].astype("u8"))[0] >> np.uint64(32)) % parts
+                yield pa.record_batch([pa.array([spread_to], pa.int32()), pa.array([np.stack(
+                    (docs, begins, begins + count + depth - 1))[:, settled].astype("<i8").tobytes()])], ["part", "runs"])
+            part = ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+            part[settled] = parts
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            rows = [(p, _pack(*(c[order[a:b]] for c in (docs, begins, count, place, contexts)), depth))
+                    for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            if rows:
+                yield pa.record_batch([pa.array([p for p, _ in rows], pa.int32()), pa.array([r for _, r in rows])],
+                                      ["part", "runs"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[int, list[tuple]] = {}
@@ -224,7 +257,7 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
             run, first, n = repeated_runs(docs, counts, places, contexts, depth)
             yield out(docs[run], begins[run] + first, begins[run] + first + n + depth - 1)
 
-    dealt = documents.filter("doc_id is not null").select("doc_id", "text").mapInArrow(spread, "part int, runs binary")
+    dealt = documents.filter("doc_id is not null").select("doc_id", F.col("text").cast("binary")).mapInArrow(spread, "part int, runs binary")
     return dealt.repartition(parts // 4, "part").mapInArrow(find, "doc_id long, start long, end long")
 
 
@@ -273,3 +306,9 @@ def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     return joined.select(*[documents[c] for c in documents.columns if c not in added],
                          cut(documents["text"], joined["_spans.start"], joined["_spans.end"]).alias("_cut")).select("*", "_cut.*").drop("_cut")
+
+
+@F.pandas_udf(T.StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without what is left of characters that a cut has parted."""
+    return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")

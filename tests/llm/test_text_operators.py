@@ -116,7 +116,11 @@ def test_chained_fingerprints_link_in_large_and_split_cells(spark, cell_rows):
                 assert find(i) == find(j)
 
 
-def test_repeated_windows_go(docs, texts):
+@pytest.mark.parametrize("sizes", [None, (700, 130, 5000)])
+def test_repeated_windows_go(docs, texts, sizes, monkeypatch):
+    """Also where texts are larger than the buffer and the blocks they are searched in."""
+    for name, size in zip(("BUFFER_BYTES", "ANCHORED_BYTES", "PART_BYTES"), sizes or ()):
+        monkeypatch.setattr(repeated_text, name, size)
     first = {}
     encoded = [(t or "").encode() for t in texts]
     for i, data in enumerate(encoded):
@@ -133,15 +137,11 @@ def test_repeated_windows_go(docs, texts):
             kept, len(data), len(data) - len(kept), spans)
 
 
-def test_spans_of_copies_are_spread_over_tasks(spark):
-    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(size)
-    spark.conf.set(size, "10")
-    try:
-        rows = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("copied "), 20).alias("text"))
-        spans = repeated_text.repeated_spans(rows).select("doc_id", F.spark_partition_id().alias("task")).collect()
-    finally:
-        spark.conf.set(size, before)
+def test_spans_of_copies_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BUFFER_BYTES", 1400)
+    monkeypatch.setattr(repeated_text, "PART_BYTES", 1400)
+    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("copied "), 20).alias("text"))
+    spans = repeated_text.repeated_spans(rows).select("doc_id", F.spark_partition_id().alias("task")).collect()
     assert {r.doc_id for r in spans} == set(range(1, 400)) and len({r.task for r in spans}) > 4
 
 
@@ -212,6 +212,24 @@ def test_seats_follow_the_highest_quotients(spark):
         assert {r.p: r.won for r in got if r.won} == Counter(i for _, i in best)
 
 
+def test_seats_of_thousands_of_parties(spark):
+    r = random.Random(12)
+    votes = [r.choice([0, 1, 5, 1000]) * r.randrange(1, 2000) for _ in range(10_000)] + [3_000_000_000]
+    parties = spark.createDataFrame(list(enumerate(votes)), "p int, votes long").withColumn("g", F.lit(0))
+    won = {row.p: row.won for row in mixing.highest_quotients(parties, ["g"], "votes", F.lit(70_001), "won").collect()}
+    assert sum(won.values()) == 70_001
+    # Every seat that was won has a higher quotient than any that was not.
+    last = min(votes[p] / (2 * n - 1) for p, n in won.items() if n)
+    assert last >= max(votes[p] / (2 * n + 1) for p, n in won.items())
+
+
+def test_empty_documents_are_dealt_to_several_shards(spark, monkeypatch):
+    rows = spark.range(1000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"), F.lit("s").alias("source"),
+                                    F.when(F.col("id") < 10, F.concat(F.lit("word "), F.col("id"))).alias("text"))
+    plan = mixing.mix_plan(rows, shard_rows=100).collect()
+    assert len(plan) == 1000 and sum(r.taken for r in plan) == pytest.approx(30, abs=64)
+
+
 def test_licences_inside_prose():
     scan = licences.Templates(licences.TEMPLATES).scan
     mit = licences.TEMPLATES["MIT"][2]
@@ -228,6 +246,17 @@ def test_licences_in_the_middle_of_a_line():
         assert [found[:3] for found in scan("A title\n\n" + text)] == [("MIT", 1.0, 3)]
 
 
+def test_prose_that_only_sounds_like_a_notice():
+    """Made up: sentences with all the words of a notice but the licence's name."""
+    scan = licences.Templates(licences.TEMPLATES).scan
+    for text in ("The song was released under the Apple Records label.", "Licensed under the Open Software License version 3.0",
+                 "The prisoner was released under the terms of the agreement.", "It was released under the GNU project's roof",
+                 "released under the terms of a general public pardon", "released under the creative direction of the commons"):
+        assert scan(text) == [], text
+    assert [found[0] for found in scan("This tool is released under the Unlicense, and that one")] == ["Unlicense"]
+    assert [found[0] for found in scan("The program was released under the GPL in 2001.")] == ["GPL"]
+
+
 def test_licence_spans_equal_those_of_a_search_of_all_spans():
     r = random.Random(8)
     templates = {"x": ("a b c a b d",), "y": ("b c a b", "c c c d a")}
