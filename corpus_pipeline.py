@@ -38,9 +38,7 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     Where a cut parts a character, what is left of the character goes as well.
     """
     cut = repeated_text.without_repeats(docs).filter("n_bytes > n_removed")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\N{REPLACEMENT CHARACTER}", ""))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cut.withColumn("text", repeated_text.whole_characters("kept")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
