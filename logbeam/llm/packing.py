@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 #: Sequences a task keeps open; more waste less space and cost no time worth naming.
 OPEN_SEQUENCES = 4096
-REMEMBERED_WORDS = 450_000
+REMEMBERED_WORDS = 600_000
 PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _PACKED_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -70,10 +70,11 @@ class WordIds:
     Made for tokenizers that lower-case, drop white space, and never join what
     white space or punctuation separates: a text's ids are then those of its
     words in turn, and a Latin word's ids are those of its letters and of the
-    full stop or comma after it.  Other words go through the whole tokenizer.
+    marks after it (but for apostrophes).  Other words go through the whole tokenizer.
     """
 
-    LATIN = re.compile("([a-zA-ZÀ-ÖØ-öø-įĲ-ſ]+)([.,]?)")
+    #: A line with a Latin word and the marks after it, or with another word.
+    WORD = re.compile(r"([a-zA-ZÀ-ÖØ-öø-įĲ-ſ]+)([!-&(-/:-@\[-`{-~]*)\n|([^\n]+)\n")
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -81,34 +82,48 @@ class WordIds:
         self.whole = Tokenizer.from_str(tokenizer_json)
         self.letters = Tokenizer(self.whole.model)
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        if self.ids("A,\nb. C") != self.ids("a") + self.ids(",") + self.ids("b") + self.ids(".") + self.ids("c"):
+        vocabulary, suffix = self.letters.get_vocab(), self.letters.model.end_of_word_suffix or ""
+        #: Bytes of text that each token stands for; in this alphabet a byte is a character.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, "i8")
+        self.token_bytes[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
+        if self.ids("A,\nb.$- C") != [i for part in ("a", ",", "b", ".$-", "c") for i in self.ids(part)]:
             raise ValueError("the tokenizer keeps case or white space, or joins words with punctuation")
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}  # frequent words come back from here
         self.stems: dict[str, bytes] = {}
-        self.marks = {mark: np.array(self.ids(mark), "<u4").tobytes() for mark in (".", ",")} | {"": b""}
+        self.marks: dict[str, bytes] = {}
 
     def ids(self, text: str) -> list[int]:
         return self.whole.encode(text, add_special_tokens=False).ids
 
     @staticmethod
-    def encode(tokenizer, words: list[str]) -> Iterator[bytes]:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        flat, start = np.array(encoding.ids, "<u4").tobytes(), 0
-        ends = np.searchsorted(np.array(encoding.word_ids, "i8"), np.arange(len(words)), "right") * 4
-        for end in ends.tolist():
+    def cut(ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        flat, start = ids.astype("<u4").tobytes(), 0
+        for end in (ends * 4).tolist():
             yield flat[start:end]
             start = end
 
+    def of_others(self, words: list[str]) -> Iterator[bytes]:
+        encoding = self.whole.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return self.cut(np.array(encoding.ids, "u4"), np.searchsorted(np.array(encoding.word_ids, "i8"), np.arange(len(words)), "right"))
+
+    def of_stems(self, stems: list[str]) -> Iterator[bytes]:
+        """The fast encoding doesn't tell words apart, but their bytes add up to those of their tokens."""
+        (encoding,) = self.letters.encode_batch_fast([stems], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, "u4")
+        ends = np.cumsum(np.fromiter((len(stem.encode("utf-8")) for stem in stems), "i8", len(stems)))
+        return self.cut(ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "right"))
+
     def learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8") for w in words]
-        matches = [self.LATIN.fullmatch(t) for t in texts]
-        stems = [(m[1].lower(), m[2]) if m else None for m in matches]
-        new = list({s[0] for s in stems if s and s[0] not in self.stems})
-        self.stems.update(zip(new, self.encode(self.letters, new)))
-        rest = self.encode(self.whole, [t for t, s in zip(texts, stems) if not s])
-        for word, stem in zip(words, stems):
-            self.known[word] = self.stems[stem[0]] + self.marks[stem[1]] if stem else next(rest)
+        parts = self.WORD.findall(b"\n".join([*words, b""]).decode("utf-8"))
+        stems = "\n".join([stem for stem, _, _ in parts]).lower().split("\n")
+        new = list(set(stems).difference(self.stems, ("",)))
+        self.stems.update(zip(new, self.of_stems(new)))
+        for mark in {mark for _, mark, _ in parts}.difference(self.marks):
+            self.marks[mark] = np.array(self.ids(mark), "<u4").tobytes()
+        rest = self.of_others([other for _, _, other in parts if other])
+        self.known.update(zip(words, [self.stems[stem] + self.marks[mark] if stem else next(rest)
+                                      for stem, (_, mark, _) in zip(stems, parts)]))
 
     def of_texts(self, texts: list[str | None]) -> Iterator[bytes]:
         for first in range(0, len(texts), 256):
@@ -116,8 +131,9 @@ class WordIds:
             if len(self.known) > REMEMBERED_WORDS:
                 self.before, self.known = self.known, {}
                 self.stems.clear()
+                self.marks.clear()
             new = set().union(*split).difference(self.known)
-            self.known.update({word: self.before[word] for word in new.intersection(self.before)})
+            self.known.update({word: self.before[word] for word in new if word in self.before})
             if new := list(new.difference(self.before)):
                 self.learn(new)
             for words in split:

@@ -230,6 +230,16 @@ def test_empty_documents_are_dealt_to_several_shards(spark, monkeypatch):
     assert len(plan) == 1000 and sum(r.taken for r in plan) == pytest.approx(30, abs=64)
 
 
+def test_word_ids_equal_the_tokenizers(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    r = random.Random(20)
+    letters = ["a", "The", "ING", "é", "ß", "İ", "ſ", "ǅ", "了", "9", "'", "'s", ".", ",", "$$$", "_", "-", "(", "<|endoftext|>", "\x00", "\N{NO-BREAK SPACE}"]
+    texts = ["".join(r.choices(letters + [" ", "\n"], k=r.randrange(40))) for _ in range(3000)]
+    for text, ids in zip(texts, words.of_texts(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == words.ids(text), text
+
+
 def test_licences_inside_prose():
     scan = licences.Templates(licences.TEMPLATES).scan
     mit = licences.TEMPLATES["MIT"][2]
