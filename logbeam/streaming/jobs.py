@@ -25,7 +25,7 @@ LATENESS_SECONDS = 4 * 86400
 FILES_PER_FOLDER = 4
 
 
-def _run_to_end(query) -> None:
+def run_to_end(query) -> None:
     """Block until an available-now query has consumed everything; surface its error."""
     query.awaitTermination()
     if query.exception() is not None:
@@ -61,7 +61,7 @@ def start_silver_ingest(rows: DataFrame, silver_path: str, checkpoint: str, avai
 
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = incremental_root(spark, "stream_ingest", data_dir, "request_log")
-    _run_to_end(start_silver_ingest(request_log_stream(spark, data_dir), f"{root}/silver", f"{root}/_checkpoint"))
+    run_to_end(start_silver_ingest(request_log_stream(spark, data_dir), f"{root}/silver", f"{root}/_checkpoint"))
     return layers.read_silver(spark, f"{root}/silver")
 
 
@@ -146,7 +146,7 @@ def start_changelog(updates: DataFrame, path: str, checkpoint: str, available_no
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     root = incremental_root(spark, "stream_hourly_traffic", data_dir, "request_log")
-    _run_to_end(start_changelog(hourly_traffic_updates(request_log_stream(spark, data_dir)),
+    run_to_end(start_changelog(hourly_traffic_updates(request_log_stream(spark, data_dir)),
                                 f"{root}/changes", f"{root}/_checkpoint"))
     return read_latest(spark, f"{root}/changes", ["window_start"], HOURLY_SCHEMA)
 
@@ -157,7 +157,7 @@ def current_alerts(latest: DataFrame, min_requests: int = 20, max_error_rate: fl
 
 def stream_endpoint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = incremental_root(spark, "stream_endpoint_alerts", data_dir, "request_log")
-    _run_to_end(start_changelog(endpoint_hour_updates(request_log_stream(spark, data_dir)),
+    run_to_end(start_changelog(endpoint_hour_updates(request_log_stream(spark, data_dir)),
                                 f"{root}/changes", f"{root}/_checkpoint"))
     return current_alerts(read_latest(spark, f"{root}/changes", ["window_start", "endpoint"], ALERT_SCHEMA))
 
@@ -283,5 +283,5 @@ def start_dedup(rows: DataFrame, out_path: str, checkpoint: str, available_now:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     root = incremental_root(spark, "stream_dedup", data_dir, "request_log")
-    _run_to_end(start_dedup(request_log_stream(spark, data_dir), f"{root}/passed", f"{root}/_checkpoint"))
+    run_to_end(start_dedup(request_log_stream(spark, data_dir), f"{root}/passed", f"{root}/_checkpoint"))
     return spark.read.schema(REQUEST_LOG_SCHEMA).parquet(f"{root}/passed")
