@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logbeam.functions.measures import cnt, mean_rt, n
+from logbeam.functions.measures import cnt, n
 from logbeam.operators.clean import clean_extended
 from logbeam.profiles import EXTENDED
 from logbeam.schema import REQUEST_LOG_SCHEMA
 from logbeam.sources import layers
 from logbeam.sources.inputs import incremental_root
-from logbeam.streaming.changelog import batch_writer, read_latest
 from logbeam.streaming.sources import request_log_stream
+from logbeam.streaming.totals import read_totals, start_totals
 
-# A row may be up to four days late, and its file may be read up to four days out of order.
-WATERMARK = "8 days"
+# A row may be up to four days late; its file may be read at any time.
 LATENESS_SECONDS = 4 * 86400
 
 
@@ -75,91 +74,59 @@ def kept_for_windows(rows: DataFrame) -> DataFrame:
     return silver.filter((ts <= rcv) & (ts >= rcv - F.lit(LATENESS_SECONDS * 1_000_000)))
 
 
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("total_requests", T.LongType()),
-        T.StructField("server_errors", T.LongType()),
-        T.StructField("avg_response_time", T.DoubleType()),
-    ]
-)
+HOURLY_KEYS, ENDPOINT_KEYS = ("window_start",), ("window_start", "endpoint")
+HOURLY_SUMS = T.StructType([T.StructField("window_start", T.TimestampType())] + [
+    T.StructField(c, T.LongType()) for c in ("total_requests", "server_errors", "latency_sum", "latency_count")])
+ENDPOINT_SUMS = T.StructType(
+    [T.StructField("window_start", T.TimestampType()), T.StructField("endpoint", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("request_count", "server_errors")])
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("endpoint", T.StringType()),
-        T.StructField("request_count", T.LongType()),
-        T.StructField("server_errors", T.LongType()),
-        T.StructField("error_rate", T.DoubleType()),
-    ]
-)
 
+def clock_hour() -> Column:
+    """The start of the hour of ``timestamp``, whatever the session's time zone."""
+    seconds = F.unix_seconds("timestamp")
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("window_start")
 
-def hourly_traffic_updates(rows: DataFrame) -> DataFrame:
-    """Per event-time clock hour: requests, server errors, mean latency.
 
-    The watermark (eight days of event time) bounds the aggregation state:
-    hours older than the watermark are final and leave the state store.
-    """
+def hourly_sums(rows: DataFrame) -> DataFrame:
+    """Per event-time clock hour: requests, server errors, and sum and number of latencies."""
     server = F.col("status_category") == EXTENDED.server_error
-    return (
-        kept_for_windows(rows)
-        .withWatermark("timestamp", WATERMARK)
-        .groupBy(F.window("timestamp", "1 hour"))
-        .agg(n().alias("total_requests"), cnt(server).alias("server_errors"), mean_rt().alias("avg_response_time"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "total_requests",
-            "server_errors",
-            "avg_response_time",
-        )
-    )
+    return kept_for_windows(rows).groupBy(clock_hour()).agg(
+        n().alias("total_requests"), cnt(server).alias("server_errors"),
+        F.coalesce(F.sum("response_time_ms"), F.lit(0)).alias("latency_sum"), F.count("response_time_ms").alias("latency_count"))
 
 
-def endpoint_hour_updates(rows: DataFrame) -> DataFrame:
-    """Per event-time clock hour and endpoint: requests, server errors, error rate."""
+def endpoint_sums(rows: DataFrame) -> DataFrame:
+    """Per event-time clock hour and endpoint: requests and server errors."""
     server = F.col("status_category") == EXTENDED.server_error
-    return (
-        kept_for_windows(rows)
-        .withWatermark("timestamp", WATERMARK)
-        .groupBy(F.window("timestamp", "1 hour"), "endpoint")
-        .agg(n().alias("request_count"), cnt(server).alias("server_errors"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            "endpoint",
-            "request_count",
-            "server_errors",
-            F.try_divide(F.col("server_errors") * F.lit(100.0), F.col("request_count")).alias("error_rate"),
-        )
-    )
+    return kept_for_windows(rows).groupBy(clock_hour(), "endpoint").agg(
+        n().alias("request_count"), cnt(server).alias("server_errors"))
 
 
-def start_changelog(updates: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(path)).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def hourly_traffic(totals: DataFrame) -> DataFrame:
+    """Requests, server errors and mean latency per hour, from totals of ``hourly_sums``."""
+    return totals.select(
+        "window_start", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"), "total_requests", "server_errors",
+        F.try_divide(F.col("latency_sum").cast("double"), F.col("latency_count")).alias("avg_response_time"))
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = incremental_root(spark, "stream_hourly_traffic", data_dir, "request_log")
-    run_to_end(start_changelog(hourly_traffic_updates(request_log_stream(spark, data_dir)),
-                                f"{root}/changes", f"{root}/_checkpoint"))
-    return read_latest(spark, f"{root}/changes", ["window_start"], HOURLY_SCHEMA)
+    root = incremental_root(spark, "stream_hourly_totals", data_dir, "request_log")
+    run_to_end(start_totals(request_log_stream(spark, data_dir), hourly_sums, HOURLY_KEYS, f"{root}/totals", f"{root}/_checkpoint"))
+    return hourly_traffic(read_totals(spark, f"{root}/totals", HOURLY_KEYS, HOURLY_SUMS))
 
 
-def current_alerts(latest: DataFrame, min_requests: int = 20, max_error_rate: float = 5.0) -> DataFrame:
-    return latest.filter((F.col("request_count") >= min_requests) & (F.col("error_rate") > max_error_rate))
+def current_alerts(totals: DataFrame, min_requests: int = 20, max_error_rate: float = 5.0) -> DataFrame:
+    """Hours in which an endpoint has enough requests and too many server errors, from totals of ``endpoint_sums``."""
+    rate = F.try_divide(F.col("server_errors") * F.lit(100.0), F.col("request_count"))
+    return totals.select("window_start", "endpoint", "request_count", "server_errors", rate.alias("error_rate")).filter(
+        (F.col("request_count") >= min_requests) & (F.col("error_rate") > max_error_rate))
 
 
 def stream_endpoint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = incremental_root(spark, "stream_endpoint_alerts", data_dir, "request_log")
-    run_to_end(start_changelog(endpoint_hour_updates(request_log_stream(spark, data_dir)),
-                                f"{root}/changes", f"{root}/_checkpoint"))
-    return current_alerts(read_latest(spark, f"{root}/changes", ["window_start", "endpoint"], ALERT_SCHEMA))
+    root = incremental_root(spark, "stream_endpoint_totals", data_dir, "request_log")
+    run_to_end(start_totals(request_log_stream(spark, data_dir), endpoint_sums, ENDPOINT_KEYS, f"{root}/totals", f"{root}/_checkpoint"))
+    return current_alerts(read_totals(spark, f"{root}/totals", ENDPOINT_KEYS, ENDPOINT_SUMS))
 
 
 # ------------------------------------------------------------------ de-duplication

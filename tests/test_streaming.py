@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import duckdb
 import pyarrow.compute as pc
@@ -13,8 +14,8 @@ from logbeam.plans.reference_sql import reference_sql
 from logbeam.schema import REQUEST_LOG_SCHEMA
 from logbeam.sources import layers
 from logbeam.streaming import jobs as S
-from logbeam.streaming.changelog import read_latest
 from logbeam.streaming.sources import read_log_stream
+from logbeam.streaming.totals import read_totals, start_totals
 from tests.compare import as_multiset, diff
 
 
@@ -104,24 +105,47 @@ def _duck_over(folder, name):
 
 
 def test_hourly_traffic_matches_batch_across_restart(spark, landing, tmp_path):
-    out, ckpt, live = str(tmp_path / "changes"), str(tmp_path / "ckpt"), str(tmp_path / "live")
+    out, ckpt, live = str(tmp_path / "totals"), str(tmp_path / "ckpt"), str(tmp_path / "live")
     for part in ("half", "rest"):
         _fill(live, landing, part)
         rows = read_log_stream(spark, live, max_files_per_trigger=2)
-        _run(S.start_changelog(S.hourly_traffic_updates(rows), out, ckpt))
-    got = as_multiset(tuple(r) for r in read_latest(spark, out, ["window_start"], S.HOURLY_SCHEMA).collect())
+        _run(start_totals(rows, S.hourly_sums, S.HOURLY_KEYS, out, ckpt))
+    got = as_multiset(tuple(r) for r in S.hourly_traffic(read_totals(spark, out, S.HOURLY_KEYS, S.HOURLY_SUMS)).collect())
     want = as_multiset(_duck_over(landing["full"], "stream_hourly_traffic"))
     assert got == want, diff(got, want)
 
 
-def test_endpoint_alerts_match_batch(spark, landing, tmp_path):
-    out, ckpt = str(tmp_path / "changes"), str(tmp_path / "ckpt")
-    _run(S.start_changelog(S.endpoint_hour_updates(read_log_stream(spark, landing["full"], max_files_per_trigger=5)), out, ckpt))
-    latest = read_latest(spark, out, ["window_start", "endpoint"], S.ALERT_SCHEMA)
-    got = as_multiset(tuple(r) for r in S.current_alerts(latest, min_requests=2, max_error_rate=5.0).collect())
+@pytest.fixture(scope="module")
+def shuffled(landing, tmp_path_factory):
+    """The same rows in more files, whose modification times have nothing to do with arrival."""
+    folder, table = tmp_path_factory.mktemp("shuffled"), landing["table"]
+    times = random.Random(5).sample(range(60), 60)
+    for i, time in enumerate(times):
+        first, last = i * len(table) // 60, (i + 1) * len(table) // 60
+        pq.write_table(table.slice(first, last - first), folder / f"part-{i:03d}.parquet")
+        os.utime(folder / f"part-{i:03d}.parquet", (1_700_000_000 + time, 1_700_000_000 + time))
+    return str(folder)
+
+
+def test_hourly_traffic_counts_every_row_whatever_the_order_of_files(spark, shuffled, tmp_path):
+    """With totals taken together every four micro-batches."""
+    out = str(tmp_path / "totals")
+    _run(start_totals(read_log_stream(spark, shuffled, max_files_per_trigger=6), S.hourly_sums, S.HOURLY_KEYS, out,
+                      str(tmp_path / "ckpt"), fold_every=4))
+    totals = read_totals(spark, out, S.HOURLY_KEYS, S.HOURLY_SUMS, fold_every=4)
+    got = as_multiset(tuple(r) for r in S.hourly_traffic(totals).collect())
+    want = as_multiset(_duck_over(shuffled, "stream_hourly_traffic"))
+    assert got == want, diff(got, want)
+
+
+def test_endpoint_alerts_match_batch(spark, shuffled, tmp_path):
+    out, ckpt = str(tmp_path / "totals"), str(tmp_path / "ckpt")
+    _run(start_totals(read_log_stream(spark, shuffled, max_files_per_trigger=12), S.endpoint_sums, S.ENDPOINT_KEYS, out, ckpt))
+    totals = read_totals(spark, out, S.ENDPOINT_KEYS, S.ENDPOINT_SUMS)
+    got = as_multiset(tuple(r) for r in S.current_alerts(totals, min_requests=2, max_error_rate=5.0).collect())
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW request_log AS SELECT * FROM read_parquet('{landing['full']}/*.parquet')")
+    con.execute(f"CREATE VIEW request_log AS SELECT * FROM read_parquet('{shuffled}/*.parquet')")
     sql = reference_sql("stream_endpoint_alerts").replace("count(*) >= 20", "count(*) >= 2")
     want = as_multiset(con.execute(sql).fetchall())
     assert got == want, diff(got, want)
