@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 #: Sequences a task keeps open; more waste less space and cost no time worth naming.
 OPEN_SEQUENCES = 4096
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 350_000
 PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _PACKED_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
