@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logbeam.functions.measures import n, ratio_pct, with_scalar
+from logbeam.functions import classify
+from logbeam.functions.measures import mean_rt, n, pct, ratio_pct, with_scalar
+from logbeam.operators.clean import complete_rows
+from logbeam.profiles import EXTENDED
 from logbeam.schema import REQUEST_LOG_SCHEMA
 
 #: A request may arrive this long after it was made; more means a broken clock.
@@ -144,3 +147,18 @@ def blocklist_backtest(silver: DataFrame, labels: DataFrame) -> DataFrame:
                 ratio_pct(F.col("blocked_requests"), F.col("total_requests")).alias("blocked_pct"), "wrongly_blocked")
         .orderBy("date")
     )
+
+
+def referrer_traffic(rows: DataFrame) -> DataFrame:
+    """Requests, clients, latency and success per referring page and request method; no referrer is a value of its own."""
+    succeeded = classify.status_category(F.col("status_code"), EXTENDED) == EXTENDED.success
+    return (
+        rows.filter(complete_rows())
+        .groupBy("referrer", "request_method")
+        .agg(
+            n().alias("total_requests"),
+            F.count_distinct("ip_address").alias("distinct_clients"),
+            mean_rt().alias("avg_response_time"),
+            pct(succeeded).alias("success_rate"),
+        )
+    )

@@ -36,17 +36,25 @@ def session_stretches(
     )
 
 
-def sessions_from_stretches(stretches: DataFrame, gap_seconds: int = 30 * 60, client: str = "ip_address") -> DataFrame:
-    """Chain stretches into sessions and summarise each session."""
-    whole = stretches.groupBy("_client", "_b").agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"))
-    by_client = Window.partitionBy("_client").orderBy("_b")
+def with_session(whole: DataFrame, gap_seconds: int, client: str) -> DataFrame:
+    """Add ``_session``, the time at which the session of each stretch began.
+
+    ``whole`` has one row per client and stretch (``_b``, numbered in time order)
+    with its first and last time, ``_start`` and ``_end``.
+    """
+    by_client = Window.partitionBy(client).orderBy("_b")
     silence = F.col("_start") - F.lag("_end").over(by_client)
     opened = whole.withColumn(
         "_opens", F.when(silence.isNull() | (silence > F.lit(gap_seconds * 1_000_000)), F.col("_start"))
     )
-    mapping = opened.withColumn(
-        "_session", F.max("_opens").over(by_client.rowsBetween(_BEFORE, Window.currentRow))
-    ).select(F.col("_client").alias("_m_client"), F.col("_b").alias("_m_b"), "_session")
+    return opened.withColumn("_session", F.max("_opens").over(by_client.rowsBetween(_BEFORE, Window.currentRow)))
+
+
+def sessions_from_stretches(stretches: DataFrame, gap_seconds: int = 30 * 60, client: str = "ip_address") -> DataFrame:
+    """Chain stretches into sessions and summarise each session."""
+    whole = stretches.groupBy("_client", "_b").agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"))
+    mapping = with_session(whole, gap_seconds, "_client").select(
+        F.col("_client").alias("_m_client"), F.col("_b").alias("_m_b"), "_session")
     # Null-safe on the client, so rows without an address form their own sessions.
     on = F.col("_client").eqNullSafe(F.col("_m_client")) & (F.col("_b") == F.col("_m_b"))
     sessions = (

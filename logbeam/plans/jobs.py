@@ -11,18 +11,21 @@ files instead of the source.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.operators import anomalies, reports
+from logbeam.operators import anomalies, collectors, forecast, reports
 from logbeam.operators.clean import clean_basic, clean_extended, quarantine_invalid
+from logbeam.operators.privacy import shareable_rows
 from logbeam.schema import SILVER_SCHEMA
 from logbeam.sources import layers
 from logbeam.sources.files import write_complete
 from logbeam.sources.inputs import input_files, is_current, record
-from logbeam.sources.tables import read_request_log, read_request_log_text, table_path
+from logbeam.sources.json_landing import quarantined_lines, typed_lines, usable_rows
+from logbeam.sources.tables import read_json_log_lines, read_request_log, read_request_log_text, table_path
 from logbeam.sources.workspace import job_root, stored_table
 
 BASIC_OUTPUTS = ("traffic_by_hour", "endpoint_stats", "top_ips", "performance_by_type", "anomalies", "processed_data")
@@ -202,8 +205,6 @@ def run_json_ingest(spark: SparkSession, lines: DataFrame, root: str, fmt: str =
     table; both stored tables and the returned rows come from it.  It isn't
     partitioned, so in the returned rows an empty country stays empty.
     """
-    from logbeam.sources.json_landing import quarantined_lines, typed_lines, usable_rows
-
     typed = stored_table(spark, "typed-lines", typed_lines(lines))
     layers.write_layer(usable_rows(typed), f"{root}/raw", ("country",), fmt)
     layers.write_layer(quarantined_lines(typed), f"{root}/quarantine", (), fmt)
@@ -211,8 +212,6 @@ def run_json_ingest(spark: SparkSession, lines: DataFrame, root: str, fmt: str =
 
 
 def json_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from logbeam.sources.tables import read_json_log_lines
-
     root, files = job_root(spark, "json_ingest", data_dir), input_files(spark, table_path(data_dir, "json_log_lines"))
     rows = run_json_ingest(spark, read_json_log_lines(spark, data_dir), root)
     record(spark, root, files)
@@ -229,6 +228,68 @@ def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from logbeam.sources import json_landing
-    from logbeam.sources.tables import read_json_log_lines
 
     return json_landing.json_schema_drift(read_json_log_lines(spark, data_dir))
+
+
+# ---------------------------------------------------- one log of all collectors
+
+
+def run_unify_collectors(spark: SparkSession, request_log: DataFrame, text_log: DataFrame, json_lines: DataFrame,
+                         root: str, fmt: str = "parquet") -> DataFrame:
+    """Store the usable rows of all collectors as one table, partitioned by date and country, and the rest as a quarantine."""
+    typed = stored_table(spark, "typed-lines", typed_lines(json_lines))
+    rows = collectors.candidates(request_log, text_log, typed)
+    layers.write_layer(collectors.unified_quarantine(rows, typed), f"{root}/quarantine", (), fmt)
+    layers.write_layer(collectors.unified_rows(rows), f"{root}/cleaned", layers.SILVER_PARTITIONS, fmt)
+    return layers.read_layer(spark, f"{root}/cleaned", collectors.UNIFIED_SCHEMA, fmt)
+
+
+def unify_collectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the logs of the three collectors into one cleaned table."""
+    return run_unify_collectors(
+        spark, read_request_log(spark, data_dir), read_request_log_text(spark, data_dir),
+        read_json_log_lines(spark, data_dir), job_root(spark, "unify_collectors", data_dir))
+
+
+# ------------------------------------------------------------- private export
+
+
+def privacy_export_job(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Store the cleaned log with tokens in place of client addresses and return the stored table.
+
+    The same ``secret`` gives the same tokens in every run; without one, each run
+    draws its own and forgets it.
+    """
+    path = f"{job_root(spark, 'privacy_export', data_dir)}/export"
+    rows = clean_extended(read_request_log(spark, data_dir))
+    layers.write_layer(shareable_rows(rows, secret or secrets.token_bytes(32)), path)
+    return spark.read.parquet(path)
+
+
+# ----------------------------------------------------------- traffic forecast
+
+
+def run_traffic_forecast(spark: SparkSession, silver: DataFrame, root: str,
+                         cutoff: dt.datetime = dt.datetime(2026, 11, 24, tzinfo=dt.timezone.utc),
+                         horizon: dt.timedelta = dt.timedelta(days=7), history_weeks: int = 3) -> DataFrame:
+    """Forecast the requests of each hour from ``cutoff`` on, from the weeks before it.
+
+    Stores the fitted weekly profile (``model``) and the summed errors of the
+    forecast and of a plain repetition of the last week (``errors``).
+    """
+    if cutoff.timestamp() % 3600:
+        raise ValueError("the cut-off must be the start of an hour in UTC")
+    cutoff_hour, hours = int(cutoff.timestamp()) // 3600, int(horizon / dt.timedelta(hours=1))
+    first_hour = cutoff_hour - history_weeks * forecast.WEEK_HOURS
+    requests = stored_table(spark, "hourly-requests", forecast.hourly_requests(silver, first_hour, cutoff_hour + hours))
+    layers.write_layer(forecast.weekly_profile(requests, first_hour, cutoff_hour), f"{root}/model")
+    hourly = forecast.forecast_hours(requests, spark.read.parquet(f"{root}/model"), cutoff_hour, hours)
+    layers.write_layer(forecast.forecast_errors(hourly), f"{root}/errors")
+    return hourly.drop("plain")
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of each hour of the coming week, forecast from the log so far."""
+    silver = clean_extended(read_request_log(spark, data_dir))
+    return run_traffic_forecast(spark, silver, job_root(spark, "traffic_forecast", data_dir))

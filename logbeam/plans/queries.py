@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam.functions.timefeatures import parse_strict_utc
-from logbeam.operators import anomalies, approx, audience, quality, ranking, reports, series, sessions
+from logbeam.operators import anomalies, approx, audience, quality, ranking, reports, series, sessions, visits
 from logbeam.operators.clean import clean_basic, clean_extended, complete_rows, quarantine_invalid
-from logbeam.sources.tables import read_ip_labels, read_request_log, read_request_log_as_stored, read_request_log_text
+from logbeam.sources.json_landing import typed_lines
+from logbeam.sources.tables import (
+    read_ip_labels,
+    read_json_log_lines,
+    read_request_log,
+    read_request_log_as_stored,
+    read_request_log_text,
+)
 from logbeam.sources.workspace import stored_table
 
 
@@ -294,3 +301,23 @@ def client_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.blocklist_backtest(silver_rows(spark, data_dir), read_ip_labels(spark, data_dir))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which endpoint visitors request after which within a visit."""
+    requests = stored_table(spark, "requests-once", visits.requests_once(silver_rows(spark, data_dir)))
+    return visits.transitions_from(stored_table(spark, "page-transitions", visits.transition_counts(requests)))
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits get from the home page through the products to the checkout."""
+    return visits.funnel(silver_rows(spark, data_dir))
+
+
+def referrer_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages send visitors and by which request method, from the landed JSON lines."""
+    extra = ("referrer", "request_method")
+    typed = typed_lines(read_json_log_lines(spark, data_dir), extra).drop("file_path", "line_no", "body", "user_agent")
+    # Stored, so that filters aren't pushed below the parser and parse each line again.
+    stored = stored_table(spark, "referrers", typed)
+    return audience.referrer_traffic(stored.filter("_usable"))

@@ -11,6 +11,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,9 +94,11 @@ def _usable(v: Column) -> Column:
     return _is_object(v) & F.coalesce(_text(v, "log_id") != "", F.lit(False))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, extra_text: Sequence[str] = ()) -> DataFrame:
     """Every line with its typed fields and flags, in one projection.
 
+    ``extra_text`` names further keys whose text is kept, each in a column of that name.
+
     Keeping all uses of the parsed value in a single projection lets Spark's
     subexpression elimination parse each line once per projection.
     """
@@ -116,6 +120,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         F.col("month").cast("int").alias("month"),
         _is_object(v).alias("_is_object"),
         _usable(v).alias("_usable"),
+        *[_text(v, key).alias(key) for key in extra_text],
     )
 
 
@@ -128,9 +133,9 @@ def ingest_json_lines(lines: DataFrame) -> DataFrame:
     return usable_rows(typed_lines(lines))
 
 
-def usable_rows(typed: DataFrame) -> DataFrame:
+def usable_rows(typed: DataFrame, extra_text: Sequence[str] = ()) -> DataFrame:
     """The typed log rows of the usable lines of ``typed_lines`` output."""
-    return typed.filter(F.col("_usable")).select(*INGESTED_COLUMNS)
+    return typed.filter(F.col("_usable")).select(*INGESTED_COLUMNS, *extra_text)
 
 
 def quarantined_lines(flagged: DataFrame) -> DataFrame:
