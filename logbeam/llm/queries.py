@@ -82,11 +82,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 best of all rows for each hundredth embedding, in whole steps of 1/1024."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    """The 10 best of all rows for each hundredth embedding, in whole steps of 1/1024.
+
+    An empty vector takes part and scores 0.  Scores beyond 64 bits are the nearest 64-bit number.
+    """
     vectors = read(spark, data_dir, "embeddings").filter(top_k.is_finite_vector("embedding"))
-    found = top_k.exact_top_k(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 100 == 0, 10)
-    return found.withColumn("score", F.col("score").cast("long"))
+    whole = vectors.select("vec_id", top_k.in_whole_steps("embedding", 1024).alias("vector"))
+    return top_k.exact_top_k(whole, F.col("vec_id") % 100 == 0, 10).withColumn("score", top_k.as_long("score"))
 
 
 def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

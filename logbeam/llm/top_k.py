@@ -20,9 +20,23 @@ FAN_IN = 16
 
 
 def is_finite_vector(vector: str | Column) -> Column:
-    """True for arrays with at least one component and none that is null, NaN or infinite."""
+    """True for arrays without any component that is null, NaN or infinite, so also for empty ones."""
     finite = lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)) & ~F.isnan(x)
-    return F.coalesce((F.size(vector) > 0) & F.forall(vector, finite), F.lit(False))
+    return F.coalesce(F.forall(vector, finite), F.lit(False))
+
+
+def in_whole_steps(vector: str | Column, steps: int) -> Column:
+    """Each component times ``steps``, rounded down, as a double; held within 1e150, so that products stay finite."""
+    scaled = lambda x: F.greatest(F.lit(-1e150), F.least(F.lit(1e150), x.cast("double") * steps))
+    # From 2**53 on every double is whole, and from 2**63 on floor() would not fit its result.
+    return F.transform(vector, lambda x: F.when(F.abs(scaled(x)) < 2.0**53, F.floor(scaled(x)).cast("double")).otherwise(scaled(x)))
+
+
+def as_long(score: str) -> Column:
+    """A whole double as a 64-bit number; one that doesn't fit becomes the nearest that does."""
+    c = F.col(score)
+    return (F.when(c >= 2.0**63, F.lit(2**63 - 1)).when(c <= -(2.0**63), F.lit(-(2**63)))
+            .otherwise(c.cast("long")))
 
 
 def matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from logbeam.llm import chat_format, top_k, vector_tree
+from logbeam.llm import chat_format, queries, top_k, vector_tree
 
 
 def test_chats_come_back_from_their_formatted_text(spark):
@@ -54,6 +54,7 @@ def found(df):
 
 def test_exact_search_over_many_tiles(spark):
     table, matrix, ids = vectors(spark)
+    matrix, ids = np.insert(matrix, 700, 0, axis=0), [*ids[:700], 701, *ids[700:]]  # the empty vector
     whole = table.filter(top_k.is_finite_vector("embedding")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x * 64).cast("double")).alias("vector"))
     got = found(top_k.exact_top_k(whole, F.col("vec_id") % 5 == 0, 10, vector_rows=30, query_rows=50))
@@ -61,6 +62,13 @@ def test_exact_search_over_many_tiles(spark):
     assert found(top_k.exact_top_k(whole.limit(0), F.lit(True), 10)) == {}
 
 
+def test_exact_search_of_empty_and_huge_vectors(spark, tmp_path):
+    rows = [(0, [1.0, -0.5]), (1, []), (2, [1e17, 0.0]), (3, [-1e300, 0.0]), (4, [0.0001, 3.0]), (5, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = [(r.vec_id, r.score) for r in queries.best_inner_products(spark, str(tmp_path)).orderBy("rank").collect()]
+    assert got == [(2, 2**63 - 1), (1, 0), (4, -512 * 3072), (3, -(2**63))]
+
+
 def test_tree_search_finds_nearly_all_neighbours(spark):
     table, matrix, ids = vectors(spark)
     want = brute(matrix, ids, 5, 10)
