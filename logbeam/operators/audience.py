@@ -22,6 +22,12 @@ from logbeam.schema import REQUEST_LOG_SCHEMA
 LATEST_ARRIVAL = "INTERVAL 4 DAYS"
 
 
+def has_broken_clock() -> Column:
+    """True for requests made after they arrived, or over four days before."""
+    broken = F.expr(f"timestamp > received_at OR timestamp < received_at - {LATEST_ARRIVAL}")
+    return F.coalesce(broken, F.lit(False))
+
+
 def client_retention(silver: DataFrame) -> DataFrame:
     """Per week in which clients were first seen: how many come back in each week since.
 
@@ -29,9 +35,8 @@ def client_retention(silver: DataFrame) -> DataFrame:
     also if nobody came back.  Rows whose clock is broken (made after they
     arrived, or over four days before) are left out.
     """
-    broken = F.expr(f"timestamp > received_at OR timestamp < received_at - {LATEST_ARRIVAL}")
     weeks = (
-        silver.filter(~F.coalesce(broken, F.lit(False)))
+        silver.filter(~has_broken_clock())
         .select("ip_address", F.date_sub("date", F.col("day_of_week") - 1).alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("ip_address")))

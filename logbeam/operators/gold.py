@@ -2,74 +2,73 @@
 
 ``traffic_by_hour`` (hour and endpoint type), ``endpoint_performance`` (endpoint
 and type), ``geo_analysis`` (country) and the sigma ``anomalies`` (from the
-per-endpoint rows) group the same rows by three key sets.  One grouping-sets
-aggregate computes all three in a single scan and shuffle; the reports are then
-cheap selections from that small table.  Each report equals its own operator
-in ``reports`` / ``anomalies``.
+per-endpoint rows) group the same rows by three key sets.  The rows are summed up
+once by all these keys and the latency; stored, that table gives every report.
+The latency is among the keys because percentiles can't be added up.  Each report
+equals its own operator in ``reports`` / ``anomalies``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.functions.measures import cnt, mean_rt, n, pct
-from logbeam.operators.anomalies import exact_p95, sigma_anomalies_from
+from logbeam.functions.measures import bytes_total, cnt, n, ratio_pct
+from logbeam.operators.anomalies import sigma_anomalies_from
 from logbeam.profiles import EXTENDED, Profile
 
-_KEYS = ("hour_of_day", "endpoint_type", "endpoint", "country")
-# grouping_id() bit order follows _KEYS: a set for which a key is absent has that bit set.
-HOUR_SET = 0b0011  # hour_of_day, endpoint_type present
-ENDPOINT_SET = 0b1001  # endpoint_type, endpoint present
-COUNTRY_SET = 0b1110  # country present
-
 
 def gold_aggregate(silver: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
-    """All measures the gold reports need, for the three key sets, in one aggregate."""
+    """Counts and bytes per hour, endpoint, country and latency."""
     sc = F.col("status_category")
-    return silver.groupingSets(
-        [["hour_of_day", "endpoint_type"], ["endpoint", "endpoint_type"], ["country"]], *_KEYS
-    ).agg(
-        F.grouping_id().alias("_set"),
-        n().alias("total_requests"),
-        mean_rt().alias("avg_response_time"),
-        pct(sc == profile.success).alias("success_rate"),
-        pct(F.col("performance_class") == "SLOW").alias("slow_request_pct"),
-        pct(F.col("is_bot")).alias("bot_percentage"),
-        F.sum("bytes_sent").cast("bigint").alias("total_bytes_sent"),
-        exact_p95().alias("p95_response_time"),
-        cnt(sc == profile.server_error).alias("_server_errors"),
+    return silver.groupBy("hour_of_day", "endpoint_type", "endpoint", "country", "response_time_ms").agg(
+        n().alias("requests"),
+        cnt(sc == profile.success).alias("successes"),
+        cnt(sc == profile.server_error).alias("server_errors"),
+        cnt(F.col("performance_class") == "SLOW").alias("slow"),
+        cnt(F.col("is_bot")).alias("bots"),
+        bytes_total().alias("bytes_sent"),
     )
 
 
+def _mean_latency() -> Column:
+    latency, requests = F.col("response_time_ms"), F.col("requests")
+    return F.try_divide(F.sum(latency * requests), F.sum(F.when(latency.isNotNull(), requests)))
+
+
+def _share(part: str) -> Column:
+    return ratio_pct(F.sum(part), F.sum("requests"))
+
+
 def gold_reports(agg: DataFrame, sigmas: float = 2.0, max_error_pct: float = 5.0) -> dict[str, DataFrame]:
     """The four gold tables from a (preferably stored) ``gold_aggregate``."""
-    hours = agg.filter(F.col("_set") == HOUR_SET)
-    endpoints = agg.filter(F.col("_set") == ENDPOINT_SET)
-    countries = agg.filter(F.col("_set") == COUNTRY_SET)
-    stats = endpoints.select(
-        "endpoint",
-        "endpoint_type",
-        F.col("total_requests").alias("request_count"),
-        "avg_response_time",
-        "p95_response_time",
-        "_server_errors",
-        F.try_divide(F.col("_server_errors") * F.lit(100.0), F.col("total_requests")).alias("error_rate"),
+    total = F.sum("requests")
+    stats = agg.groupBy("endpoint", "endpoint_type").agg(
+        total.alias("request_count"),
+        _mean_latency().alias("avg_response_time"),
+        F.percentile("response_time_ms", F.lit(0.95), F.col("requests")).alias("p95_response_time"),
+        F.sum("server_errors").alias("_server_errors"),
+        _share("server_errors").alias("error_rate"),
     )
     return {
-        "traffic_by_hour": hours.select(
-            "hour_of_day", "endpoint_type", "total_requests", "avg_response_time", "success_rate", "total_bytes_sent"
+        "traffic_by_hour": agg.groupBy("hour_of_day", "endpoint_type").agg(
+            total.alias("total_requests"),
+            _mean_latency().alias("avg_response_time"),
+            _share("successes").alias("success_rate"),
+            bytes_total().alias("total_bytes_sent"),
         ).orderBy("hour_of_day", "endpoint_type"),
-        "endpoint_performance": endpoints.select(
-            "endpoint", "endpoint_type", "total_requests", "avg_response_time", "slow_request_pct", "success_rate"
+        "endpoint_performance": agg.groupBy("endpoint", "endpoint_type").agg(
+            total.alias("total_requests"),
+            _mean_latency().alias("avg_response_time"),
+            _share("slow").alias("slow_request_pct"),
+            _share("successes").alias("success_rate"),
         ).orderBy(F.desc("total_requests"), F.asc_nulls_first("endpoint"), F.asc_nulls_first("endpoint_type")),
-        "geo_analysis": countries.select(
-            "country",
-            "total_requests",
-            "avg_response_time",
-            F.col("total_bytes_sent").alias("total_bandwidth_bytes"),
-            "bot_percentage",
-            (F.col("total_bytes_sent") / F.lit(1024.0 * 1024.0)).alias("bandwidth_mb"),
+        "geo_analysis": agg.groupBy("country").agg(
+            total.alias("total_requests"),
+            _mean_latency().alias("avg_response_time"),
+            bytes_total().alias("total_bandwidth_bytes"),
+            _share("bots").alias("bot_percentage"),
+            (F.sum("bytes_sent") / F.lit(1024.0 * 1024.0)).alias("bandwidth_mb"),
         ).orderBy(F.desc("total_requests"), F.asc_nulls_first("country")),
         "anomalies": sigma_anomalies_from(stats, sigmas, max_error_pct),
     }

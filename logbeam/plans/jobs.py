@@ -54,13 +54,8 @@ def run_basic_batch(spark: SparkSession, logs: DataFrame, root: str, fmt: str =
     processed_path = f"{root}/processed_data"
     layers.write_layer(clean_basic(logs), processed_path, fmt=fmt)
     processed = spark.read.format(fmt).load(processed_path)
-    outputs = {
-        "traffic_by_hour": reports.traffic_by_hour(processed),
-        "endpoint_stats": reports.endpoint_stats(processed),
-        "top_ips": reports.heavy_ips(processed),
-        "performance_by_type": reports.performance_by_type(processed),
-        "anomalies": anomalies.anomalies_ratio(processed),
-    }
+    outputs = {**reports.report_bundle(processed), "anomalies": anomalies.anomalies_ratio(processed)}
+    del outputs["processed_data"]  # stored already
     layers.write_results(outputs, root, fmt)
     return _count_rows(spark, [(name, spark.read.format(fmt).load(f"{root}/{name}")) for name in BASIC_OUTPUTS])
 
@@ -95,9 +90,8 @@ def build_silver(spark: SparkSession, raw: DataFrame, paths: dict[str, str], as_
 def write_gold(silver: DataFrame, gold_root: str, fmt: str = "parquet") -> dict[str, str]:
     """The four stored gold reports, unpartitioned, replacing earlier versions.
 
-    One grouping-sets pass over silver is stored under ``_aggregate`` (a hidden
-    folder readers skip) and the four tables are derived from it, so silver
-    is scanned once.
+    Silver is summed up once.  The sums are stored under ``_aggregate`` (a hidden
+    folder readers skip) and the four tables are derived from them.
     """
     from logbeam.operators.gold import gold_aggregate, gold_reports
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam.functions.timefeatures import parse_strict_utc
-from logbeam.operators import anomalies, approx, audience, quality, ranking, reports, series, sessions, visits
+from logbeam.operators import anomalies, approx, audience, load, quality, ranking, reports, routes, series, sessions, visits
 from logbeam.operators.clean import clean_basic, clean_extended, complete_rows, quarantine_invalid
 from logbeam.sources.json_landing import typed_lines
 from logbeam.sources.tables import (
@@ -321,3 +321,16 @@ def referrer_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     # Stored, so that filters aren't pushed below the parser and parse each line again.
     stored = stored_table(spark, "referrers", typed)
     return audience.referrer_traffic(stored.filter("_usable"))
+
+
+def concurrent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most requests in progress at the same moment, for every hour."""
+    return load.concurrent_requests(silver_rows(spark, data_dir))
+
+
+def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, latency and errors per route, with the ids in paths recognised from the log itself."""
+    silver = silver_rows(spark, data_dir)
+    found = routes.find_routes(silver.select(routes.path_of("endpoint").alias("path")).distinct(),
+                               lambda table: stored_table(spark, "routes", table))
+    return routes.route_performance(silver, found)

@@ -83,3 +83,12 @@ def test_dedup_keeps_first_arrival(spark):
     got = quality.dedup_logs(spark.createDataFrame(rows, REQUEST_LOG_SCHEMA)).collect()
     naive = t.replace(tzinfo=None)
     assert sorted((r.log_id, r.received_at) for r in got) == [("a", naive + dt.timedelta(hours=1)), ("b", naive)]
+
+
+def test_preview_shows_rows_as_they_are(spark, sf0001):
+    from logbeam.sources.tables import read_request_log
+
+    raw = read_request_log(spark, sf0001)
+    shown = quality.preview_logs(raw)
+    assert shown.columns == raw.columns and shown.count() == 10
+    assert shown.exceptAll(raw).count() == 0 and quality.preview_logs(raw.limit(3)).count() == 3
