@@ -192,7 +192,8 @@ def periodic_runs(documents: DataFrame, least: int = 24, times: int = 3) -> Data
             if waiting >= WORDS_AT_ONCE:
                 settle()
                 waiting = 0
-        settle()
+        if split:
+            settle()
         return pd.DataFrame(rows, columns=[c.split()[0] for c in added.split(", ")])
 
     names = [c.split()[0] for c in added.split(", ")]

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from logbeam.llm import periodic_runs as module
 from logbeam.llm.periodic_runs import lyndon_groups, periodic_runs, repeated_stretches, runs
 
 
@@ -87,3 +88,9 @@ def test_documents(spark):
 
 def test_no_documents(spark):
     assert periodic_runs(spark.createDataFrame([], "text string, period string")).collect() == []
+
+
+def test_a_last_text_that_fills_its_batch(spark, monkeypatch):
+    monkeypatch.setattr(module, "WORDS_AT_ONCE", 30)
+    documents = spark.createDataFrame([("one two",), ("la " * 30,)], "text string").coalesce(1)
+    assert sorted(row.n_runs for row in periodic_runs(documents).collect()) == [0, 1]
