@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from logbeam.functions.measures import ratio_pct
+from logbeam.operators.repeats import split_repeats
 from logbeam.operators.sessions import with_session
 from logbeam.schema import REQUEST_LOG_SCHEMA
 
@@ -31,8 +32,9 @@ def _stretch(micros: Column, seconds: int) -> Column:
 def requests_once(silver: DataFrame) -> DataFrame:
     """Requests without repeated deliveries: of rows that differ at most in arrival, the first to arrive."""
     same = [name for name in REQUEST_LOG_SCHEMA.names if name != "received_at"]
-    return silver.groupBy(*same).agg(F.min("received_at").alias("received_at")).select(
-        "ip_address", "timestamp", "received_at", "log_id", "endpoint")
+    single, several = split_repeats(silver.select(*REQUEST_LOG_SCHEMA.names), same)
+    first = several.groupBy(*same).agg(F.min("received_at").alias("received_at"))
+    return single.unionByName(first).select("ip_address", "timestamp", "received_at", "log_id", "endpoint")
 
 
 def transition_counts(requests: DataFrame, gap_seconds: int = GAP_SECONDS,
@@ -41,22 +43,25 @@ def transition_counts(requests: DataFrame, gap_seconds: int = GAP_SECONDS,
 
     ``requests`` has the columns of ``requests_once`` and is read twice, so pass a
     stored table.  Requests of one moment follow each other by arrival, id and
-    endpoint.  The last request of a stretch is handed to the client's next stretch.
+    endpoint.  Once a stretch is in order, only the time and endpoint of its first
+    and last request are sent on, to be linked with the client's other stretches.
     """
-    request = F.struct("timestamp", "received_at", "log_id", "endpoint")
+    at = F.unix_micros("timestamp")
     rows = requests.select(
-        "ip_address", _stretch(F.unix_micros("timestamp"), stretch_seconds).alias("_stretch"), request.alias("_from"))
-    in_stretch = Window.partitionBy("ip_address", "_stretch").orderBy("_from")
-    within = rows.select("_from", F.lead("_from").over(in_stretch).alias("_to"))
-    ends = rows.groupBy("ip_address", "_stretch").agg(F.min("_from").alias("_first"), F.max("_from").alias("_last"))
-    in_time = Window.partitionBy("ip_address").orderBy("_stretch")
-    between = ends.select(F.col("_last").alias("_from"), F.lead("_first").over(in_time).alias("_to"))
-    micros = F.unix_micros("_to.timestamp") - F.unix_micros("_from.timestamp")
+        "ip_address", _stretch(at, stretch_seconds).alias("_stretch"), at.alias("_at"), "received_at", "log_id", "endpoint")
+    in_stretch = Window.partitionBy("ip_address", "_stretch").orderBy("_at", "received_at", "log_id", "endpoint")
+    following = lambda window: (F.lead("_at").over(window).alias("_next_at"), F.lead("endpoint").over(window).alias("_next"))
+    linked = rows.select("ip_address", "_stretch", "_at", "endpoint", *following(in_stretch),
+                         F.lag("_at").over(in_stretch).isNull().alias("_first"))
+    last = F.col("_next_at").isNull()
+    ends = linked.filter(F.col("_first") | last).select("ip_address", "_stretch", "_at", "endpoint", last.alias("_last"))
+    in_time = Window.partitionBy("ip_address").orderBy("_stretch", "_last")
+    between = ends.select("_at", "endpoint", "_last", *following(in_time)).filter("_last").drop("_last")
+    micros = F.col("_next_at") - F.col("_at")
     return (
-        within.unionByName(between)
-        .filter(F.col("_to").isNotNull())
-        .select(F.col("_from.endpoint").alias("from_endpoint"), F.col("_to.endpoint").alias("to_endpoint"),
-                micros.alias("_micros"))
+        linked.select("_at", "endpoint", "_next_at", "_next").unionByName(between)
+        .filter(F.col("_next_at").isNotNull())
+        .select(F.col("endpoint").alias("from_endpoint"), F.col("_next").alias("to_endpoint"), micros.alias("_micros"))
         .filter(F.col("_micros") <= gap_seconds * 1_000_000)
         .groupBy("from_endpoint", "to_endpoint")
         .agg(F.count(F.lit(1)).alias("transition_count"), F.sum("_micros").alias("micros"))
