@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from logbeam.functions import classify
 from logbeam.functions.measures import mean_rt, n, pct, ratio_pct, with_scalar
 from logbeam.operators.clean import complete_rows
+from logbeam.operators.repeats import distinct_rows
 from logbeam.profiles import EXTENDED
 from logbeam.schema import REQUEST_LOG_SCHEMA
 
@@ -108,7 +109,7 @@ def client_peak_rates(silver: DataFrame, span_seconds: int = 60) -> DataFrame:
     span = span_seconds * 1_000_000
     sent = [c for c in REQUEST_LOG_SCHEMA.names if c != "received_at"]
     moments = (
-        silver.select(*sent).distinct()
+        distinct_rows(silver, sent)
         .groupBy("ip_address", F.unix_micros("timestamp").alias("t")).agg(n().alias("requests"))
     )
     own = F.floor(F.col("t") / F.lit(span))

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from logbeam.functions.timefeatures import MICROS_PER_HOUR
 from logbeam.operators.audience import has_broken_clock
+from logbeam.operators.repeats import distinct_rows
 from logbeam.schema import REQUEST_LOG_SCHEMA
 
 MICROS_PER_MINUTE = 60_000_000
@@ -24,7 +25,7 @@ def concurrent_requests(silver: DataFrame) -> DataFrame:
     moments of one minute, and the 60 minutes of an hour only pass on their net change.
     """
     same = [name for name in REQUEST_LOG_SCHEMA.names if name != "received_at"]
-    requests = silver.filter((F.col("response_time_ms") > 0) & ~has_broken_clock()).select(*same).distinct()
+    requests = distinct_rows(silver.filter((F.col("response_time_ms") > 0) & ~has_broken_clock()), same)
     start = F.unix_micros("timestamp")
     spans = requests.select(start.alias("start"), (start + F.col("response_time_ms").cast("long") * 1000).alias("end"))
     hour_of = lambda micros: f"({micros} - pmod({micros}, {MICROS_PER_HOUR}L))"
