@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from logbeam.functions import classify
 from logbeam.functions.measures import n, ratio_pct
+from logbeam.operators.repeats import split_repeats
 from logbeam.profiles import EXTENDED, Profile
 
 # Status codes the raw log is expected to carry.
@@ -194,14 +195,17 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 def dedup_logs(raw: DataFrame, key: str = "log_id", order_by: str = "received_at") -> DataFrame:
     """One row per ``key``: the one with the earliest ``order_by``.
 
-    The minimum of a struct led by ``order_by`` picks the first arrival and
-    breaks exact-time ties by the remaining columns, so the choice never
-    depends on partitioning.  It aggregates partially on the map side, so
+    Rows whose key occurs once pass as they are, neither sorted nor shuffled.
+    Of the others, the minimum of a struct led by ``order_by`` picks the first
+    arrival and breaks exact-time ties by the remaining columns, so the choice
+    never depends on partitioning.  It aggregates partially on the map side, so
     a key repeated many times does not overload one task.
     """
+    single, several = split_repeats(raw, [key])
     others = [c for c in raw.columns if c not in (key, order_by)]
-    first = raw.groupBy(key).agg(F.min(F.struct(order_by, *others)).alias("_first"))
-    return first.select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in raw.columns])
+    first = several.groupBy(key).agg(F.min(F.struct(order_by, *others)).alias("_first"))
+    return single.unionByName(
+        first.select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in raw.columns]))
 
 
 def ip_country_conflicts(silver: DataFrame) -> DataFrame:

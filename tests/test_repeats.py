@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from logbeam.operators.quality import dedup_logs
 from logbeam.operators.repeats import distinct_rows, split_repeats
 from logbeam.plans.merge import latest_per_id
 from tests.rows import extended_logs
@@ -32,7 +33,7 @@ def requests(spark, n=200):
     return extended_logs(spark, [("10.1.0.7", "2025-03-04 21:15:40", f"/{i}", 200, 1, "Lynx/2.9") for i in range(n)])
 
 
-@pytest.mark.parametrize("keep", [latest_per_id])
+@pytest.mark.parametrize("keep", [dedup_logs, latest_per_id])
 def test_rows_with_an_id_of_their_own_stay_in_their_partition(spark, keep):
     """Each partition of the table comes back as it was, so none of its rows was sent or sorted."""
     rows = requests(spark).repartition(4).localCheckpoint()
