@@ -1,5 +1,6 @@
 """Rows that may occur more than once are set apart; the others stay where they are.  All rows are made up for the tests."""
 
+import glob
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from logbeam.operators.quality import dedup_logs
 from logbeam.operators.repeats import distinct_rows, split_repeats
 from logbeam.plans.merge import latest_per_id
+from logbeam.sources import layers
 from tests.rows import extended_logs
 
 PAIRS = [(i, f"v{i}") for i in range(500)] + [(7, "v7"), (None, None), (None, None), (8, None), (None, "v8")] + [(9, "v9")] * 40
@@ -40,3 +42,11 @@ def test_rows_with_an_id_of_their_own_stay_in_their_partition(spark, keep):
     before = [[r.log_id for r in part] for part in rows.rdd.glom().collect()]
     after = [[r.log_id for r in part] for part in keep(rows).rdd.glom().collect()]
     assert [part for part in after if part] == before
+
+
+def test_raw_layer_is_written_by_the_tasks_that_read_it(spark, tmp_path):
+    before = spark.conf.get(layers.OPEN_FILES)
+    layers.write_bronze(requests(spark).repartition(4), str(tmp_path / "bronze"))
+    assert len(glob.glob(f"{tmp_path}/bronze/country=ES/*.parquet")) == 4
+    assert layers.read_bronze(spark, str(tmp_path / "bronze")).count() == 200
+    assert spark.conf.get(layers.OPEN_FILES) == before
