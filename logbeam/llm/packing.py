@@ -10,19 +10,22 @@ lost task repeats its own documents alone.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 #: Sequences a task keeps open; more waste less space and cost no time worth naming.
 OPEN_SEQUENCES = 4096
 REMEMBERED_WORDS = 350_000
+#: Text that is tokenised at once; a longer text is taken alone.
+TEXT_BYTES = 4 << 20
 PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _PACKED_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -71,10 +74,13 @@ class WordIds:
     white space or punctuation separates: a text's ids are then those of its
     words in turn, and a Latin word's ids are those of its letters and of the
     marks after it (but for apostrophes).  Other words go through the whole tokenizer.
+
+    Texts stay in Arrow's arrays: each different word of many texts is looked up
+    once, and remembered words take few bytes beyond their own.
     """
 
-    #: A line with a Latin word and the marks after it, or with another word.
-    WORD = re.compile(r"([a-zA-ZÀ-ÖØ-öø-įĲ-ſ]+)([!-&(-/:-@\[-`{-~]*)\n|([^\n]+)\n")
+    #: A Latin word and the marks after it.
+    WORD = r"^(?P<stem>[a-zA-ZÀ-ÖØ-öø-įĲ-ſ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -88,56 +94,63 @@ class WordIds:
         self.token_bytes[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
         if self.ids("A,\nb.$- C") != [i for part in ("a", ",", "b", ".$-", "c") for i in self.ids(part)]:
             raise ValueError("the tokenizer keeps case or white space, or joins words with punctuation")
-        self.known: dict[bytes, bytes] = {}
-        self.before: dict[bytes, bytes] = {}  # frequent words come back from here
-        self.stems: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
+        #: Lower-case stems, marks and other words, and the ids of each.
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def ids(self, text: str) -> list[int]:
         return self.whole.encode(text, add_special_tokens=False).ids
 
     @staticmethod
-    def cut(ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
-        flat, start = ids.astype("<u4").tobytes(), 0
-        for end in (ends * 4).tolist():
-            yield flat[start:end]
-            start = end
-
-    def of_others(self, words: list[str]) -> Iterator[bytes]:
-        encoding = self.whole.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def cut(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        offsets = np.concatenate([[0], ends * 4]).astype("i8")
+        return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
+
+    def of_others(self, words: pa.Array) -> pa.Array:
+        encoding = self.whole.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         return self.cut(np.array(encoding.ids, "u4"), np.searchsorted(np.array(encoding.word_ids, "i8"), np.arange(len(words)), "right"))
 
-    def of_stems(self, stems: list[str]) -> Iterator[bytes]:
+    def of_stems(self, stems: pa.Array) -> pa.Array:
         """The fast encoding doesn't tell words apart, but their bytes add up to those of their tokens."""
-        (encoding,) = self.letters.encode_batch_fast([stems], is_pretokenized=True, add_special_tokens=False)
+        (encoding,) = self.letters.encode_batch_fast([stems.to_pylist()], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "u4")
-        ends = np.cumsum(np.fromiter((len(stem.encode("utf-8")) for stem in stems), "i8", len(stems)))
+        ends = np.cumsum(pc.binary_length(stems).to_numpy(), dtype="i8")
         return self.cut(ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "right"))
 
-    def learn(self, words: list[bytes]) -> None:
-        parts = self.WORD.findall(b"\n".join([*words, b""]).decode("utf-8"))
-        stems = "\n".join([stem for stem, _, _ in parts]).lower().split("\n")
-        new = list(set(stems).difference(self.stems, ("",)))
-        self.stems.update(zip(new, self.of_stems(new)))
-        for mark in {mark for _, mark, _ in parts}.difference(self.marks):
-            self.marks[mark] = np.array(self.ids(mark), "<u4").tobytes()
-        rest = self.of_others([other for _, _, other in parts if other])
-        self.known.update(zip(words, [self.stems[stem] + self.marks[mark] if stem else next(rest)
-                                      for stem, (_, mark, _) in zip(stems, parts)]))
-
-    def of_texts(self, texts: list[str | None]) -> Iterator[bytes]:
-        for first in range(0, len(texts), 256):
-            split = [(t or "").encode("utf-8").split() for t in texts[first : first + 256]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.before, self.known = self.known, {}
-                self.stems.clear()
-                self.marks.clear()
-            new = set().union(*split).difference(self.known)
-            self.known.update({word: self.before[word] for word in new if word in self.before})
-            if new := list(new.difference(self.before)):
-                self.learn(new)
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+    def of_parts(self, parts: pa.Array) -> pa.Array:
+        """Ids of stems, marks and other words; new ones are learned."""
+        parts = parts.dictionary_encode()
+        found = pc.index_in(self.known, value_set=parts.dictionary)
+        known = pc.indices_nonzero(found.is_valid())
+        places = np.full(len(parts.dictionary), -1)
+        places[found.drop_null()] = known
+        if len(new := np.flatnonzero(places < 0)):
+            if len(self.known) > REMEMBERED_WORDS:  # frequent words are among those of the present texts
+                self.known, self.known_ids = self.known.take(known), self.known_ids.take(known)
+                places[found.drop_null()] = np.arange(len(known))
+            is_stem = pc.match_substring_regex(parts.dictionary.take(new), self.WORD).to_numpy(zero_copy_only=False)
+            stems, others = new[is_stem], new[~is_stem]
+            places[np.concatenate([stems, others])] = len(self.known) + np.arange(len(new))
+            stems, others = parts.dictionary.take(stems), parts.dictionary.take(others)
+            self.known = pa.concat_arrays([self.known, stems, others])
+            self.known_ids = pa.concat_arrays([self.known_ids, self.of_stems(stems), self.of_others(others)])
+        return self.known_ids.take(pa.array(places).take(parts.indices))
+
+    def of_words(self, words: pa.Array) -> pa.Array:
+        split = pc.extract_regex(words, self.WORD)
+        stems = pc.coalesce(pc.utf8_lower(pc.struct_field(split, "stem")), words)
+        ids = self.of_parts(pa.concat_arrays([stems, pc.struct_field(split, "marks").fill_null("")]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", pa.large_binary()))
+
+    def of_texts(self, texts: pa.Array | list[str | None]) -> Iterator[bytes]:
+        if isinstance(texts, list):
+            texts = pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        ids = self.of_words(words.dictionary).take(words.indices)
+        _, offsets, flat = ids.buffers()
+        ends = np.frombuffer(offsets, "i8")[split.offsets.to_numpy()].tolist()
+        for start, end in pairwise(ends):
+            yield flat[start:end].to_pybytes()
 
 
 @cache
@@ -164,10 +177,12 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = 40
         words = _word_ids(definition)
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for first in range(0, len(batch), 1024):
-                part = batch.slice(first, 1024)
+            sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype="i8") // TEXT_BYTES)) + 1
+            for first, after in pairwise(np.unique([0, *cuts, len(batch)]).tolist()):
+                part = batch.slice(first, after - first)
                 rows: list[tuple] = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), words.of_texts(part.column(1).to_pylist())):
+                for doc_id, ids in zip(part.column(0).to_pylist(), words.of_texts(part.column(1))):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[at : at + 4 * capacity]

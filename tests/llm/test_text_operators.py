@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,6 +242,30 @@ def test_word_ids_equal_the_tokenizers(tokenizers_dir):
         assert np.frombuffer(ids, "<u4").tolist() == words.ids(text), text
 
 
+def test_remembered_words_take_little_memory(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    r = random.Random(21)
+    texts = [" ".join("".join(r.choices("etaoinshrd", k=9)) for _ in range(100)) for _ in range(500)]
+    tracemalloc.start()
+    arrow = pa.total_allocated_bytes()
+    for _ in words.of_texts(texts):
+        pass
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 100 * 50_000
+
+
+def test_forgotten_words_are_learned_again(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 20)
+    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    r = random.Random(22)
+    for _ in range(30):
+        texts = [" ".join(r.choices(["The", "sea,", "SEA", "7th", "жук", "--", "café!"], k=5) + [r.choice("abcdefg") * r.randrange(9)]) for _ in range(4)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.of_texts(texts)] == [words.ids(t) for t in texts]
+
+
 def test_licences_inside_prose():
     scan = licences.Templates(licences.TEMPLATES).scan
     mit = licences.TEMPLATES["MIT"][2]
