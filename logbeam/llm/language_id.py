@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logbeam.llm.worker_memory import returns_memory
+
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 #: Documents of each language that its profile is learned from, about; a hash of doc_id picks them.
@@ -74,6 +76,7 @@ def learn_profiles(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS,
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     chosen = known.filter(chance * size_of < documents).select("lang", "text")
 
+    @returns_memory
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
@@ -122,11 +125,14 @@ def predicted_language(text: str | Column, profiles: dict[str, list[int]], size:
     """
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    @returns_memory
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         compare = Profiles(profiles, size)
-        return pd.DataFrame([compare.predict(t) for t in texts], columns=["lang_pred", "score"])
+        for texts in batches:
+            yield pd.DataFrame([compare.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return predict(text)
+    # Spark would predict again for each filter on the result if it took this for deterministic.
+    return predict.asNondeterministic()(text)
 
 
 def is_held_out(doc_id: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from logbeam.llm.worker_memory import returns_memory
+
 #: Sequences a task keeps open; more waste less space and cost no time worth naming.
 OPEN_SEQUENCES = 4096
 REMEMBERED_WORDS = 350_000
@@ -153,7 +155,7 @@ class WordIds:
             yield flat[start:end].to_pybytes()
 
 
-@cache
+@lru_cache(maxsize=1)
 def _word_ids(broadcast_json) -> WordIds:
     return WordIds(broadcast_json.value)
 
@@ -172,6 +174,7 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = 40
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = int(end_id).to_bytes(4, "little")
 
+    @returns_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words = _word_ids(definition)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logbeam.llm.worker_memory import returns_memory
 from logbeam.sources.workspace import stored_table
 
 ANCHOR = 16
@@ -216,6 +217,7 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
         if held:
             yield tuple(zip(*held))
 
+    @returns_memory
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, places, texts in buffers(batches):
             lengths = np.array([len(t) for t in texts])
@@ -242,6 +244,7 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
                 yield pa.record_batch([pa.array([p for p, _ in rows], pa.int32()), pa.array([r for _, r in rows])],
                                       ["part", "runs"])
 
+    @returns_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[int, list[tuple]] = {}
         out = lambda *columns: pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
@@ -287,28 +290,34 @@ def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
         F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = documents.join(spans, F.col("doc_id") == F.col("_doc"), "left")
 
+    added = ["kept", "n_bytes", "n_removed", "n_spans"]
+
+    def cut_text(text: str | None, start: np.ndarray | None, end: np.ndarray | None) -> tuple[bytes, int, int, int]:
+        data = (text or "").encode("utf-8")
+        if start is None:
+            return data, len(data), 0, 0
+        order = np.argsort(start)
+        start, end = start[order], np.maximum.accumulate(end[order])
+        gap = np.flatnonzero(start[1:] > end[:-1])
+        start, end = start[np.append(0, gap + 1)], end[np.append(gap, len(end) - 1)]
+        kept = b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)]))
+        return kept, len(data), len(data) - len(kept), len(start)
+
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, start, end in zip(texts, starts, ends):
-            data = (text or "").encode("utf-8")
-            if start is None:
-                rows.append((data, len(data), 0, 0))
-                continue
-            order = np.argsort(start)
-            start, end = start[order], np.maximum.accumulate(end[order])
-            gap = np.flatnonzero(start[1:] > end[:-1])
-            start, end = start[np.append(0, gap + 1)], end[np.append(gap, len(end) - 1)]
-            kept = b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)]))
-            rows.append((kept, len(data), len(data) - len(kept), len(start)))
-        return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
-
-    added = ("kept", "n_bytes", "n_removed", "n_spans")
+    @returns_memory
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, starts, ends in batches:
+            yield pd.DataFrame(map(cut_text, texts, starts, ends), columns=added)
+
+    # Spark would cut again for each filter on the result if it took this for deterministic.
+    cut = cut.asNondeterministic()
     return joined.select(*[documents[c] for c in documents.columns if c not in added],
                          cut(documents["text"], joined["_spans.start"], joined["_spans.end"]).alias("_cut")).select("*", "_cut.*").drop("_cut")
 
 
 @F.pandas_udf(T.StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
+@returns_memory
+def whole_characters(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """UTF-8 bytes as text, without what is left of characters that a cut has parted."""
-    return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")
+    for kept in batches:
+        yield kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logbeam.llm.components import connected_components
 from logbeam.llm.gray_index import linked_groups
+from logbeam.llm.worker_memory import returns_memory
 from logbeam.sources.workspace import stored_table
 
 SHINGLE_WORDS, MOST_BITS = 4, 4
@@ -44,8 +45,10 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 def fingerprint(text: str | Column, words: int = SHINGLE_WORDS) -> Column:
     @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, words) for t in texts], dtype="int64")
+    @returns_memory
+    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([simhash(t, words) for t in texts], dtype="int64")
 
     return hashed(text)
 

@@ -70,3 +70,12 @@ def test_a_whole_run(spark, tmp_path):
     assert max(held.values()) <= 4096
     kept = {piece.doc_id for piece in pieces}
     assert kept and kept <= set(range(120)), "copies and texts without words are gone"
+
+
+@pytest.mark.parametrize("stage, steps", [(corpus_pipeline.known_language, 1), (corpus_pipeline.unrepeated_text, 2)])
+def test_filters_on_results_do_not_compute_them_again(spark, capsys, stage, steps):
+    docs = spark.createDataFrame([(1, "The sea is deep.", "en", "a", 16), (2, "The sea", None, "a", 7)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    stage(spark, docs, "").explain("simple")
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("ArrowEvalPython") == steps
