@@ -37,8 +37,8 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
     Where a cut parts a character, what is left of the character goes as well.
     """
-    cut = repeated_text.without_repeats(docs).filter("n_bytes > n_removed")
-    return cut.withColumn("text", repeated_text.whole_characters("kept")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = repeated_text.without_repeats(docs, as_text=True).filter("n_bytes > n_removed")
+    return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from logbeam.llm.worker_memory import returns_memory
@@ -155,9 +155,14 @@ class WordIds:
             yield flat[start:end].to_pybytes()
 
 
-@lru_cache(maxsize=1)
-def _word_ids(broadcast_json) -> WordIds:
-    return WordIds(broadcast_json.value)
+#: Tokenizers of a Python worker; each goes when Spark drops its definition there, so later work has the memory.
+_loaded: WeakKeyDictionary[Broadcast, WordIds] = WeakKeyDictionary()
+
+
+def _word_ids(definition: Broadcast) -> WordIds:
+    if definition not in _loaded:
+        _loaded[definition] = WordIds(definition.value)
+    return _loaded[definition]
 
 
 def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1,

@@ -18,7 +18,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logbeam.llm.worker_memory import returns_memory
 from logbeam.sources.workspace import stored_table
@@ -27,7 +26,7 @@ ANCHOR = 16
 #: Bytes of text whose copies are settled at a time, and of those whose anchors are found at a time.
 BUFFER_BYTES, ANCHORED_BYTES = 4_000_000, 1_000_000
 #: Bytes of text whose windows are compared in one go, four such parts to a task, and windows that are sorted at a time.
-PART_BYTES, SORTED_WINDOWS = 4_000_000, 1_000_000
+PART_BYTES, SORTED_WINDOWS = 4_000_000, 250_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -173,18 +172,28 @@ def _pack(docs, starts, counts, places, contexts, depth) -> bytes:
     return len(docs).to_bytes(4, "little") + ZstdCompressor(level=3).compress(b"".join(raw) + contexts[used].tobytes())
 
 
-def _unpack(payload: bytes, width: int, depth: int) -> tuple[np.ndarray, ...]:
+def _unpack(payloads: list[bytes], width: int, depth: int) -> tuple[np.ndarray, ...]:
+    """The runs of all payloads, which are used up; contexts go straight to their place, as they take the most memory."""
+    sizes = [int.from_bytes(payload[:4], "little") for payload in payloads]
+    contexts = np.zeros((sum(sizes), width), "u1")
+    columns, end = [], len(contexts)
+    for n in reversed(sizes):
+        columns.append(_unpack_into(contexts[end - n : end], payloads.pop(), depth))
+        end -= n
+    return *map(np.concatenate, zip(*reversed(columns))), contexts
+
+
+def _unpack_into(contexts: np.ndarray, payload: bytes, depth: int) -> tuple[np.ndarray, ...]:
     from zstandard import ZstdDecompressor
 
-    n, data, at, columns = int.from_bytes(payload[:4], "little"), ZstdDecompressor().decompress(payload[4:]), 0, []
+    (n, width), data, at, columns = contexts.shape, ZstdDecompressor().decompress(payload[4:]), 0, []
     for _, kind in _FIELDS:
         size = np.dtype(kind).itemsize
         plain = np.frombuffer(data, "u1", n * size, at).reshape(size, n).T
         columns.append(np.ascontiguousarray(plain).view(kind).ravel().astype(np.int64))
         at += n * size
-    contexts = np.zeros((n, width), "u1")
     contexts[np.arange(width) < (columns[2] + depth - 1)[:, None]] = np.frombuffer(data, "u1", offset=at)
-    return np.cumsum(columns[0]), np.cumsum(columns[1]), columns[2], columns[3], contexts
+    return np.cumsum(columns[0]), np.cumsum(columns[1]), columns[2], columns[3]
 
 
 def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
@@ -226,7 +235,8 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
             docs = np.array(ids)[text]
             begins = start - (np.cumsum(lengths) - lengths - np.array(places))[text]
             contexts = np.lib.stride_tricks.sliding_window_view(data, width)[start]
-            contexts[np.arange(width) >= (count + depth - 1)[:, None]] = 0
+            for column in range(depth, width):
+                contexts[count + depth - 1 <= column, column] = 0
             place = anchor - start
             settled = _settled(docs, count, place, hashes, contexts)
             if settled.any():
@@ -255,8 +265,7 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
                 else:
                     runs.setdefault(part, []).append(payload)
         for payloads in runs.values():
-            docs, begins, counts, places, contexts = map(
-                np.concatenate, zip(*(_unpack(p, width, depth) for p in payloads)))
+            docs, begins, counts, places, contexts = _unpack(payloads, width, depth)
             run, first, n = repeated_runs(docs, counts, places, contexts, depth)
             yield out(docs[run], begins[run] + first, begins[run] + first + n + depth - 1)
 
@@ -267,16 +276,18 @@ def repeated_spans(documents: DataFrame, depth: int = 50) -> DataFrame:
 def _settled(docs, counts, places, hashes, contexts) -> np.ndarray:
     """Runs whose whole context a smaller document in the same buffer has as well."""
     order = np.lexsort((docs, places, counts, hashes))
-    row = contexts[order]
-    same = (hashes[order][1:] == hashes[order][:-1]) & (row[1:] == row[:-1]).all(axis=1) & (
-        (places * 256 + counts)[order][1:] == (places * 256 + counts)[order][:-1])
+    same = np.ones(len(docs) - 1, bool)
+    # Column by column, as a sorted copy of all contexts would double their memory.
+    for column in (hashes, places * 256 + counts, *contexts.view("u8").T):
+        column = column[order]
+        same &= column[1:] == column[:-1]
     group = np.cumsum(np.concatenate(([0], ~same)))
     out = np.zeros(len(docs), bool)
     out[order] = docs[order] > smallest(group, docs[order])[0]
     return out
 
 
-def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
+def without_repeats(documents: DataFrame, depth: int = 50, as_text: bool = False) -> DataFrame:
     """Every row of ``doc_id`` and ``text`` as UTF-8 without the bytes that a smaller document has too.
 
     Adds ``kept`` (binary; a cut may part a character), ``n_bytes``,
@@ -285,25 +296,28 @@ def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
     texts as given and never cross documents; rows that share a ``doc_id`` don't
     count as repeats of each other.  A row without ``doc_id`` comes neither before
     nor after others: it keeps its whole text, and no other row loses text to it.
+    With ``as_text``, ``kept`` is a string, without what is left of characters that a cut has parted.
     """
     spans = stored_table(documents.sparkSession, "repeated-spans", repeated_spans(documents, depth)).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = documents.join(spans, F.col("doc_id") == F.col("_doc"), "left")
 
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
+    kind, result = ("string", lambda data: data.decode("utf-8", "ignore")) if as_text else ("binary", bytes)
 
-    def cut_text(text: str | None, start: np.ndarray | None, end: np.ndarray | None) -> tuple[bytes, int, int, int]:
+    def cut_text(text: str | None, start: np.ndarray | None, end: np.ndarray | None) -> tuple[bytes | str, int, int, int]:
         data = (text or "").encode("utf-8")
         if start is None:
-            return data, len(data), 0, 0
+            return result(data), len(data), 0, 0
         order = np.argsort(start)
         start, end = start[order], np.maximum.accumulate(end[order])
         gap = np.flatnonzero(start[1:] > end[:-1])
         start, end = start[np.append(0, gap + 1)], end[np.append(gap, len(end) - 1)]
         kept = b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)]))
-        return kept, len(data), len(data) - len(kept), len(start)
+        return result(kept), len(data), len(data) - len(kept), len(start)
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    # Texts are made here, not in a step after it, as each such step takes a Python worker more for every task.
+    @F.pandas_udf(f"kept {kind}, n_bytes long, n_removed long, n_spans long")
     @returns_memory
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, starts, ends in batches:
@@ -313,11 +327,3 @@ def without_repeats(documents: DataFrame, depth: int = 50) -> DataFrame:
     cut = cut.asNondeterministic()
     return joined.select(*[documents[c] for c in documents.columns if c not in added],
                          cut(documents["text"], joined["_spans.start"], joined["_spans.end"]).alias("_cut")).select("*", "_cut.*").drop("_cut")
-
-
-@F.pandas_udf(T.StringType())
-@returns_memory
-def whole_characters(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """UTF-8 bytes as text, without what is left of characters that a cut has parted."""
-    for kept in batches:
-        yield kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")

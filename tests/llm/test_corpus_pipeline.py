@@ -3,10 +3,12 @@
 import os
 import random
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import pytest
 
 import corpus_pipeline
+from logbeam.sources.workspace import stored_table
 
 
 def test_one_row_stays_of_each_group(spark):
@@ -32,6 +34,14 @@ def corpus(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(4)
 
 
+def test_texts_kept_between_steps_take_less_disk_than_a_plain_copy(spark, tmp_path):
+    docs = corpus(spark).coalesce(1)
+    docs.write.parquet(f"{tmp_path}/plain")
+    plain, kept = (sum(os.path.getsize(unquote(urlparse(file).path)) for file in table.inputFiles())
+                   for table in (spark.read.parquet(f"{tmp_path}/plain"), stored_table(spark, "texts", docs)))
+    assert kept < 0.85 * plain
+
+
 def test_documents_without_language_go_and_others_get_a_label(spark):
     kept = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, corpus(spark), "").collect()}
     assert set(kept) == {*range(120), *range(200, 204)}
@@ -72,7 +82,7 @@ def test_a_whole_run(spark, tmp_path):
     assert kept and kept <= set(range(120)), "copies and texts without words are gone"
 
 
-@pytest.mark.parametrize("stage, steps", [(corpus_pipeline.known_language, 1), (corpus_pipeline.unrepeated_text, 2)])
+@pytest.mark.parametrize("stage, steps", [(corpus_pipeline.known_language, 1), (corpus_pipeline.unrepeated_text, 1)])
 def test_filters_on_results_do_not_compute_them_again(spark, capsys, stage, steps):
     docs = spark.createDataFrame([(1, "The sea is deep.", "en", "a", 16), (2, "The sea", None, "a", 7)],
                                  "doc_id long, text string, lang string, source string, n_chars long")

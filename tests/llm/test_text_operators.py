@@ -1,10 +1,12 @@
 """Operators on documents against brute-force versions, on small rows made up for the tests."""
 
+import gc
 import hashlib
 import os
 import random
 import re
 import tracemalloc
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -147,6 +149,19 @@ def test_spans_of_copies_are_spread_over_tasks(spark, monkeypatch):
     assert {r.doc_id for r in spans} == set(range(1, 400)) and len({r.task for r in spans}) > 4
 
 
+def test_settling_copies_takes_less_memory_than_their_contexts():
+    runs = 100_000
+    contexts = np.arange(runs * 11, dtype="u8").reshape(runs, 11).view("u1")
+    contexts[1::2] = contexts[::2]
+    docs, same, hashes = np.arange(runs), np.ones(runs, "i8"), np.repeat(np.arange(runs // 2, dtype="u8"), 2)
+    tracemalloc.start()
+    settled = repeated_text._settled(docs, same, same, hashes, contexts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert settled.tolist() == [False, True] * (runs // 2)
+    assert most < contexts.nbytes
+
+
 def test_rows_without_id_have_defined_results(spark):
     shared, own = " ".join(f"word{i}" for i in range(40)), " ".join(f"other{i}" for i in range(40))
     rows = [(None, shared), (None, own), (None, None), (3, shared), (4, shared)]
@@ -242,6 +257,23 @@ def test_word_ids_equal_the_tokenizers(tokenizers_dir):
         assert np.frombuffer(ids, "<u4").tolist() == words.ids(text), text
 
 
+def test_a_tokenizer_goes_with_its_definition(monkeypatch):
+    class Definition:
+        value = "{}"
+
+    class Words:
+        def __init__(self, tokenizer_json):
+            self.definition = tokenizer_json
+
+    monkeypatch.setattr(packing, "WordIds", Words)
+    definition = Definition()
+    words = weakref.ref(packing._word_ids(definition))
+    assert packing._word_ids(definition) is words(), "kept from task to task"
+    del definition
+    gc.collect()
+    assert words() is None
+
+
 def test_remembered_words_take_little_memory(tokenizers_dir):
     with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
         words = packing.WordIds(file.read())
