@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from logbeam.llm import collocations as module
 from logbeam.llm.collocations import collocations, frequent_phrases
 
 
@@ -71,5 +72,24 @@ def test_best_phrases_equal_a_plain_ranking(spark):
     assert sorted(map(tuple, found.collect())) == sorted(best_phrases(rows, 10, 40))
 
 
+def test_rare_phrases_are_not_counted_as_text(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(300)]  # each is frequent, but hardly any two of them occur together often
+    rows = [("so it goes " + " ".join(rng.choices(words, k=60)), "en") for _ in range(600)]
+    documents = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    longer, real = [], module.shard_counts
+
+    def counted(*args):
+        counts = real(*args)
+        longer.append(counts.filter("size > 1").count())
+        return counts
+
+    monkeypatch.setattr(module, "shard_counts", counted)
+    found, _ = frequent_phrases(documents, least=30)
+    expected = {key: a for key, a in all_counts(rows, 4)[0].items() if a >= 30}
+    assert {(r.lang, r.phrase): r.total for r in found.collect()} == expected
+    assert 0 < sum(longer) < 1000  # of some 30,000 different pairs
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string, n string")).collect() == []
